@@ -7,3 +7,21 @@ live feeds -- in batch and in Structured Streaming with the same answers.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Grouped pandas functions defined here then run on executors that do not
+    have the package installed, with no archive to stage or distribute.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

@@ -29,11 +29,11 @@ DAY = "_day"
 REJECT_REASONS = ["null_key", "corrupt", "bad_time", "non_finite"]
 
 
-def decode_bars(messages: DataFrame) -> DataFrame:
+def decode_bars(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each message into symbol, time text, parsed time and six typed fields.
 
     Row-for-row with the input; use :func:`distinct_messages` first to count
-    archive copies once.
+    archive copies once. ``keep`` names input columns to carry along.
     """
     parsed = messages.select(
         "partition",
@@ -41,6 +41,7 @@ def decode_bars(messages: DataFrame) -> DataFrame:
         utf8(F.col("key")).alias("symbol"),
         parse_once(F.col("value"), BAR_VALUE_SCHEMA),
         F.col("timestamp").alias("broker_ts"),
+        *keep,
     )
     return parsed.select(
         "partition",
@@ -52,6 +53,7 @@ def decode_bars(messages: DataFrame) -> DataFrame:
         F.col("_v.volume").alias("volume"),
         corrupt_flag(F.col("_v")).alias("corrupt"),
         "broker_ts",
+        *keep,
     )
 
 
@@ -92,11 +94,7 @@ def accepted_bars(messages: DataFrame) -> DataFrame:
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Rejected messages with their reason and raw value, for a quarantine sink."""
-    decoded = with_reason(
-        decode_bars(messages).join(
-            messages.select(*MESSAGE_ID, "value").dropDuplicates(MESSAGE_ID), MESSAGE_ID
-        )
-    )
+    decoded = with_reason(decode_bars(messages, keep=("value",)))
     return decoded.where(F.col("reason").isNotNull())
 
 
