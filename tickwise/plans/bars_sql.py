@@ -131,6 +131,6 @@ SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
   count(*) FILTER (WHERE signal = 'buy') AS buys,
   count(*) FILTER (WHERE signal = 'sell') AS sells,
   count(*) FILTER (WHERE signal = 'hold') AS holds,
-  arg_min(close, ts) AS first_close, arg_max(close, ts) AS last_close
+  arg_min_null(close, ts) AS first_close, arg_max_null(close, ts) AS last_close
 FROM signals GROUP BY ALL
 """
