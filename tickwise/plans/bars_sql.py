@@ -51,7 +51,7 @@ decoded AS (
       OR coalesce(t_low NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'), false)
       OR coalesce(t_close NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'), false)
       OR coalesce(t_volume NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)
-      OR (t_volume IN ('BIGINT', 'UBIGINT') AND TRY_CAST(j_volume AS BIGINT) IS NULL) AS corrupt,
+      OR coalesce(t_volume IN ('BIGINT', 'UBIGINT') AND TRY_CAST(j_volume AS BIGINT) IS NULL, false) AS corrupt,
     broker_ts
   FROM typed
 ),
@@ -134,3 +134,223 @@ SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
   arg_min_null(close, ts) AS first_close, arg_max_null(close, ts) AS last_close
 FROM signals GROUP BY ALL
 """
+
+_SERIES = "WITH " + DECODED_BARS_CTE + "," + INDICATORS_CTE
+
+DECODE_BARS_SQL = "WITH " + DECODED_BARS_CTE + """
+SELECT "partition", "offset", symbol, timestamp_text, ts, open, high, low, close, volume, corrupt, broker_ts
+FROM decoded
+"""
+
+PARSE_EVENT_TIME_SQL = "WITH " + DECODED_BARS_CTE + """
+SELECT "partition", "offset", timestamp_text, ts FROM decoded
+"""
+
+MOVING_AVERAGE_SQL = _SERIES + "SELECT symbol, ts, close, moving_average FROM indicators"
+PREVIOUS_CLOSE_SQL = _SERIES + "SELECT symbol, ts, close, prev_close FROM indicators"
+EMA_TWO_POINT_SQL = _SERIES + "SELECT symbol, ts, close, ema FROM indicators"
+PRICE_CHANGE_SQL = _SERIES + "SELECT symbol, ts, change FROM indicators"
+GAIN_LOSS_SQL = _SERIES + "SELECT symbol, ts, gain, loss FROM indicators"
+AVERAGE_GAIN_LOSS_SQL = _SERIES + "SELECT symbol, ts, avg_gain, avg_loss FROM indicators"
+RELATIVE_STRENGTH_SQL = _SERIES + "SELECT symbol, ts, rs FROM indicators"
+RSI_SQL = _SERIES + "SELECT symbol, ts, rsi FROM indicators"
+
+CANDLESTICK_SERIES_SQL = "WITH " + DECODED_BARS_CTE + """
+SELECT symbol, epoch_ms(ts) AS epoch_ms, open, close, low, high,
+  CAST(sign(close - open) AS INTEGER) AS direction
+FROM clean
+"""
+
+CHRONOLOGICAL_BARS_SQL = "WITH " + DECODED_BARS_CTE + """
+SELECT symbol, ts, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS position, close FROM clean
+"""
+
+LATEST_INDICATOR_SNAPSHOT_SQL = _SERIES + """
+SELECT symbol, ts, close, moving_average, ema, rsi, signal, bars FROM (
+  SELECT *, count(*) OVER (PARTITION BY symbol) AS bars,
+         row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn
+  FROM signals
+) WHERE rn = 1
+"""
+
+SIGNAL_TRANSITIONS_SQL = _SERIES + """
+SELECT symbol, ts, close, signal, previous_signal FROM (
+  SELECT *, lag(signal) OVER (PARTITION BY symbol ORDER BY ts) AS previous_signal FROM signals
+) WHERE previous_signal IS NULL OR previous_signal <> signal
+"""
+
+SIGNALS_BY_VENUE_SQL = _SERIES + """
+SELECT t.venue, t.currency, CAST(s.ts AT TIME ZONE 'UTC' AS DATE) AS day,
+  count(DISTINCT s.symbol) AS symbols,
+  count(*) FILTER (WHERE signal = 'buy') AS buys,
+  count(*) FILTER (WHERE signal = 'sell') AS sells,
+  count(*) FILTER (WHERE signal = 'hold') AS holds
+FROM signals s JOIN tickers t ON t.symbol = s.symbol
+GROUP BY ALL
+"""
+
+UNLISTED_SYMBOLS_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT "partition", "offset", decode(key) AS symbol, "timestamp" FROM bar_messages WHERE key IS NOT NULL
+)
+SELECT symbol, count(*) AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM msgs WHERE symbol NOT IN (SELECT symbol FROM tickers WHERE symbol IS NOT NULL)
+GROUP BY symbol
+"""
+
+BAR_QUALITY_REPORT_SQL = "WITH " + DECODED_BARS_CTE + """,
+copies AS (
+  SELECT "partition", "offset", count(*) AS n FROM bar_messages GROUP BY ALL
+),
+per_message AS (
+  SELECT r.*, c.n FROM reasoned r JOIN copies c USING ("partition", "offset")
+)
+SELECT symbol,
+  count(*) AS messages,
+  count(*) FILTER (WHERE reason IS NULL) AS accepted,
+  count(*) FILTER (WHERE reason = 'null_key') AS null_key,
+  count(*) FILTER (WHERE reason = 'corrupt') AS corrupt,
+  count(*) FILTER (WHERE reason = 'bad_time') AS bad_time,
+  count(*) FILTER (WHERE reason = 'non_finite') AS non_finite,
+  count(*) FILTER (WHERE reason IS NULL) - count(DISTINCT ts) FILTER (WHERE reason IS NULL) AS superseded,
+  CAST(sum(n) - count(*) AS BIGINT) AS archive_repeats
+FROM per_message GROUP BY symbol
+"""
+
+ENCODE_BARS_KEYS_SQL = "WITH " + DECODED_BARS_CTE + "SELECT symbol, ts FROM clean"
+
+# Per symbol in offset order, a bar is late when an earlier accepted bar had
+# the same or a later time; the rest form the series for the indicators.
+CONTINUOUS_CTE = r"""
+accepted AS (
+  SELECT * FROM reasoned WHERE reason IS NULL
+),
+flagged AS (
+  SELECT *,
+    max(ts) OVER (PARTITION BY symbol ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM accepted
+),
+marked AS (
+  SELECT *, coalesce(ts <= prior_max, false) AS late FROM flagged
+),
+series_lag AS (
+  SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev_close,
+         row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1 AS seq
+  FROM marked WHERE NOT late
+),
+series_chg AS (
+  SELECT *,
+    CASE WHEN close - prev_close > 0 THEN close - prev_close ELSE 0e0 END AS gain,
+    CASE WHEN close - prev_close < 0 THEN prev_close - close ELSE 0e0 END AS loss
+  FROM series_lag
+),
+series_frame AS (
+  SELECT *, avg(close) OVER f AS ma_raw, avg(gain) OVER f AS avg_gain, avg(loss) OVER f AS avg_loss
+  FROM series_chg
+  WINDOW f AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+series_out AS (
+  SELECT *,
+    CAST(round(CAST(CAST(ma_raw AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS moving_average,
+    CAST(round(CAST(CAST(CASE WHEN prev_close IS NOT NULL
+                              THEN (2e0 / 15) * close + (1 - 2e0 / 15) * prev_close
+                              ELSE close END AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS ema,
+    CAST(round(CAST(CAST(CASE WHEN avg_loss = 0 THEN 100e0
+                              ELSE 100 - 100 / (1 + avg_gain / avg_loss) END AS VARCHAR)
+                    AS DECIMAL(38, 20)), 4) AS DOUBLE) AS rsi
+  FROM series_frame
+),
+continuous AS (
+  SELECT "partition", "offset", symbol, ts, open, high, low, close, volume, broker_ts, prior_max,
+         moving_average, ema, rsi, late, seq FROM series_out
+  UNION ALL
+  SELECT "partition", "offset", symbol, ts, open, high, low, close, volume, broker_ts, prior_max,
+         NULL, NULL, NULL, late, NULL FROM marked WHERE late
+)
+"""
+
+_CONTINUOUS = "WITH " + DECODED_BARS_CTE + "," + CONTINUOUS_CTE
+
+CONTINUOUS_INDICATORS_SQL = _CONTINUOUS + """
+SELECT "partition", "offset", symbol, ts, close, moving_average, ema, rsi, late FROM continuous
+"""
+
+ANALYZE_BAR_STREAM_SQL = _CONTINUOUS + """
+SELECT symbol, ts, open, high, low, close, volume, moving_average, ema, rsi, "partition", "offset",
+       CAST(seq AS BIGINT) AS seq
+FROM continuous WHERE NOT late
+"""
+
+APPEND_INDICATOR_HISTORY_SQL = _CONTINUOUS + """
+SELECT symbol, CAST(seq AS BIGINT) AS seq,
+  CAST(date_diff('day', DATE '1970-01-01', CAST(broker_ts AT TIME ZONE 'UTC' AS DATE)) AS BIGINT) AS batch_id,
+  ts, close, moving_average, ema, rsi
+FROM continuous WHERE NOT late
+"""
+
+LATE_BAR_REPORT_SQL = _CONTINUOUS + """
+SELECT symbol, CAST(broker_ts AT TIME ZONE 'UTC' AS DATE) AS arrival_day,
+  count(*) AS accepted, count(*) FILTER (WHERE late) AS late,
+  max(CASE WHEN late THEN CAST(epoch(prior_max) - epoch(ts) AS BIGINT) END) AS max_lag_seconds
+FROM continuous GROUP BY ALL
+"""
+
+BATCH_SCOPED_INDICATORS_SQL = "WITH " + DECODED_BARS_CTE + r""",
+batched AS (
+  SELECT *, CAST(broker_ts AT TIME ZONE 'UTC' AS DATE) AS batch_day FROM reasoned WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, CAST(broker_ts AT TIME ZONE 'UTC' AS DATE), ts
+                             ORDER BY "offset" DESC) = 1
+),
+b_lag AS (
+  SELECT *, lag(close) OVER (PARTITION BY symbol, batch_day ORDER BY ts) AS prev_close FROM batched
+),
+b_chg AS (
+  SELECT *,
+    CASE WHEN close - prev_close > 0 THEN close - prev_close ELSE 0e0 END AS gain,
+    CASE WHEN close - prev_close < 0 THEN prev_close - close ELSE 0e0 END AS loss
+  FROM b_lag
+),
+b_frame AS (
+  SELECT *, avg(close) OVER f AS ma_raw, avg(gain) OVER f AS avg_gain, avg(loss) OVER f AS avg_loss
+  FROM b_chg
+  WINDOW f AS (PARTITION BY symbol, batch_day ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+b_out AS (
+  SELECT *,
+    CAST(round(CAST(CAST(ma_raw AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS moving_average,
+    CAST(round(CAST(CAST(CASE WHEN prev_close IS NOT NULL
+                              THEN (2e0 / 15) * close + (1 - 2e0 / 15) * prev_close
+                              ELSE close END AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS ema,
+    CAST(round(CAST(CAST(CASE WHEN avg_loss = 0 THEN 100e0
+                              ELSE 100 - 100 / (1 + avg_gain / avg_loss) END AS VARCHAR)
+                    AS DECIMAL(38, 20)), 4) AS DOUBLE) AS rsi
+  FROM b_frame
+)
+SELECT symbol, batch_day, ts, close, moving_average, ema, rsi,
+  CASE WHEN rsi < 30 AND close < ema THEN 'buy'
+       WHEN rsi > 70 AND close > ema THEN 'sell'
+       ELSE 'hold' END AS signal
+FROM b_out
+"""
+
+# The recursive EMA walked row by row over each symbol's closes in time order.
+EMA_RECURSIVE_SQL = "WITH RECURSIVE " + DECODED_BARS_CTE + r""",
+ordered AS (
+  SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn FROM clean
+),
+walk(symbol, rn, ts, close, e, out) AS (
+  SELECT symbol, rn, ts, close, close, close FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.symbol, o.rn, o.ts, o.close,
+    CASE WHEN o.close IS NULL THEN w.e
+         WHEN w.e IS NULL THEN o.close
+         ELSE (2e0 / 15) * o.close + (1 - 2e0 / 15) * w.e END,
+    CASE WHEN o.close IS NULL THEN NULL
+         WHEN w.e IS NULL THEN o.close
+         ELSE (2e0 / 15) * o.close + (1 - 2e0 / 15) * w.e END
+  FROM walk w JOIN ordered o ON o.symbol = w.symbol AND o.rn = w.rn + 1
+)
+SELECT symbol, ts, close,
+  CAST(round(CAST(CAST(out AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS ema
+FROM walk
+"""
