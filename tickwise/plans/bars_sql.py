@@ -354,3 +354,47 @@ SELECT symbol, ts, close,
   CAST(round(CAST(CAST(out AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS ema
 FROM walk
 """
+
+WITH_INDICATORS_RECURSIVE_SQL = "WITH RECURSIVE " + DECODED_BARS_CTE + "," + INDICATORS_CTE + r""",
+ordered AS (
+  SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn FROM clean
+),
+walk(symbol, rn, ts, close, e, out) AS (
+  SELECT symbol, rn, ts, close, close, close FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.symbol, o.rn, o.ts, o.close,
+    CASE WHEN o.close IS NULL THEN w.e WHEN w.e IS NULL THEN o.close
+         ELSE (2e0 / 15) * o.close + (1 - 2e0 / 15) * w.e END,
+    CASE WHEN o.close IS NULL THEN NULL WHEN w.e IS NULL THEN o.close
+         ELSE (2e0 / 15) * o.close + (1 - 2e0 / 15) * w.e END
+  FROM walk w JOIN ordered o ON o.symbol = w.symbol AND o.rn = w.rn + 1
+),
+joined AS (
+  SELECT i.symbol, i.ts, i.close, i.moving_average,
+    CAST(round(CAST(CAST(w.out AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) AS ema, i.rsi
+  FROM indicators i JOIN walk w USING (symbol, ts)
+)
+SELECT symbol, ts, close, moving_average, ema, rsi,
+  CASE WHEN rsi < 30 AND close < ema THEN 'buy'
+       WHEN rsi > 70 AND close > ema THEN 'sell'
+       ELSE 'hold' END AS signal
+FROM joined
+"""
+
+CONTINUOUS_INDICATORS_RECURSIVE_SQL = "WITH RECURSIVE " + DECODED_BARS_CTE + "," + CONTINUOUS_CTE + r""",
+walk(symbol, seq, "partition", "offset", e, out) AS (
+  SELECT symbol, seq, "partition", "offset", close, close FROM series_out WHERE seq = 0
+  UNION ALL
+  SELECT o.symbol, o.seq, o."partition", o."offset",
+    CASE WHEN o.close IS NULL THEN w.e WHEN w.e IS NULL THEN o.close
+         ELSE (2e0 / 15) * o.close + (1 - 2e0 / 15) * w.e END,
+    CASE WHEN o.close IS NULL THEN NULL WHEN w.e IS NULL THEN o.close
+         ELSE (2e0 / 15) * o.close + (1 - 2e0 / 15) * w.e END
+  FROM walk w JOIN series_out o ON o.symbol = w.symbol AND o.seq = w.seq + 1
+)
+SELECT c."partition", c."offset", c.symbol, c.ts, c.close, c.moving_average,
+  CASE WHEN c.late THEN NULL
+       ELSE CAST(round(CAST(CAST(w.out AS VARCHAR) AS DECIMAL(38, 20)), 4) AS DOUBLE) END AS ema,
+  c.rsi, c.late
+FROM continuous c LEFT JOIN walk w ON w."partition" = c."partition" AND w."offset" = c."offset" AND NOT c.late
+"""
