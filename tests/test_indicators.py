@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwise.operators import bars as bar_ops
-from tickwise.operators.indicators import indicators_over_series, with_signal
+from tickwise.operators.indicators import add_indicator_columns, indicators_over_series, with_signal
 from tickwise.operators.recursive import ema_recursive, ema_recursive_bounded
 from tests.helpers import series_messages
 
@@ -31,9 +31,9 @@ GOLDEN = [
 ]
 
 
-def indicator_rows(spark, closes, chunk_rows=250_000, symbol="GOLD.XX"):
+def indicator_rows(spark, closes, symbol="GOLD.XX"):
     bars = bar_ops.clean_bars(series_messages(spark, symbol, closes))
-    out = with_signal(indicators_over_series(bars, chunk_rows=chunk_rows))
+    out = with_signal(indicators_over_series(bars))
     return [
         (r.close, r.moving_average, r.ema, r.rsi, r.signal)
         for r in out.orderBy("ts").collect()
@@ -45,9 +45,27 @@ def test_golden_series(spark):
     assert got == [(c, ma, e2, rsi, sig) for c, ma, e2, _, rsi, sig in GOLDEN]
 
 
-@pytest.mark.parametrize("chunk_rows", [14, 15, 16, 20])
-def test_chunked_layout_matches_whole_series(spark, chunk_rows):
-    assert indicator_rows(spark, GOLDEN_CLOSES, chunk_rows=chunk_rows) == indicator_rows(spark, GOLDEN_CLOSES)
+def test_day_layout_matches_one_window_over_whole_series(spark):
+    """Thin days (1-3 bars) and dense days (40 bars) mixed: look-back copies span several days."""
+    import random
+    from datetime import timedelta
+
+    from tests.helpers import T0, bar_value, messages
+
+    rng = random.Random(5)
+    rows, t, off = [], T0, 0
+    for day in range(30):
+        per_day = rng.choice([1, 2, 3, 40])
+        for k in range(per_day):
+            ts = T0 + timedelta(days=day, minutes=20 * k)
+            close = None if rng.random() < 0.03 else round(100 + rng.uniform(-3, 3), 2)
+            rows.append(("MIX.XX", bar_value(ts, close), 0, off, ts))
+            off += 1
+    bars = bar_ops.clean_bars(messages(spark, rows))
+    cols = ["ts", "moving_average", "ema", "rsi", "avg_gain", "avg_loss", "prev_close"]
+    laid = {r.ts: tuple(r) for r in indicators_over_series(bars).select(*cols).collect()}
+    whole = {r.ts: tuple(r) for r in add_indicator_columns(bars, ["symbol"]).select(*cols).collect()}
+    assert len(laid) == len(rows) and laid == whole
 
 
 @pytest.mark.parametrize(
@@ -99,7 +117,7 @@ def test_bounded_recursive_ema_within_stated_error(spark):
     closes[450] = None
     bars = bar_ops.clean_bars(series_messages(spark, "LONG.XX", closes))
     exact = {r.ts: r.ema_raw for r in ema_recursive(bars).collect()}
-    approx = ema_recursive_bounded(bars, lookback=300, chunk_rows=320).collect()
+    approx = ema_recursive_bounded(bars, lookback=300).collect()
     assert len(approx) == len(closes)
     spread = max(c for c in closes if c is not None) - min(c for c in closes if c is not None)
     bound = (13 / 15) ** 300 * spread + 5e-5

@@ -21,10 +21,10 @@ from tickwise.functions.messages import (
 )
 from tickwise.functions.numbers import is_finite
 from tickwise.functions.times import parse_bar_time
+from tickwise.operators.series import DAY, key_list, partition_by_day
 
 MESSAGE_ID = ["partition", "offset"]
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume"]
-DAY = "_day"
 
 REJECT_REASONS = ["null_key", "corrupt", "bad_time", "non_finite"]
 
@@ -112,9 +112,8 @@ def clean_series(accepted: DataFrame, key: str | list[str] = "symbol", time: str
     day of one symbol holds at most one bar per second. The day column stays on
     the rows so later steps reuse this partitioning instead of shuffling again.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    staged = accepted.withColumn(DAY, F.to_date(F.col(time))).repartition(*keys, DAY)
-    return keep_latest(staged, [*keys, DAY, time], "offset")
+    keys = key_list(key)
+    return keep_latest(partition_by_day(accepted, keys, time), [*keys, DAY, time], "offset")
 
 
 def clean_bars(messages: DataFrame) -> DataFrame:

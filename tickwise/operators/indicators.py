@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.numbers import round_indicator
 from tickwise.functions.signals import signal_label
-from tickwise.operators.series import CHUNK, COPY, DEFAULT_CHUNK_ROWS, key_list, layout_series
+from tickwise.operators.series import COPY, DAY, key_list, with_lookback
 
 PERIOD = 14
 
@@ -82,23 +82,23 @@ def indicators_over_series(
     key: str | list[str] = "symbol",
     time: str = "ts",
     n: int = PERIOD,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
     lead_rows: int = 0,
 ) -> DataFrame:
-    """Every bar with its indicator columns, computed chunk-wise over long series.
-
-    ``time`` must be unique per key. The result has one row per input bar and
-    carries the series position ``_pos``. With ``lead_rows > 0`` the rows are
-    returned before the copies are dropped, with ``lead_rows`` extra rows of
-    exact look-back, so a caller can apply a further window (such as the
-    previous row's signal) over ``(key, _chunk)`` and drop ``_copy`` rows itself.
+    """Every bar with its indicator columns, computed per symbol-day with look-back copies.
+
+    ``bars`` must be partitioned by ``(key, day)`` as the clean series is, and
+    ``time`` unique per key. The result has one row per input bar. With
+    ``lead_rows > 0`` the rows are returned before the copies are dropped, with
+    ``lead_rows`` extra rows of exact look-back, so a caller can apply a
+    further window (such as the previous row's signal) over ``(key, _day)``
+    and drop ``_copy`` rows itself.
     """
     keys = key_list(key)
-    laid = layout_series(bars, keys, time, chunk_rows, overlap=n + lead_rows)
-    enriched = add_indicator_columns(laid, [*keys, CHUNK], time, n)
+    laid = with_lookback(bars, n + lead_rows, keys, time)
+    enriched = add_indicator_columns(laid, [*keys, DAY], time, n)
     if lead_rows:
         return enriched
-    return enriched.where(~F.col(COPY)).drop(CHUNK, COPY)
+    return enriched.where(~F.col(COPY)).drop(COPY)
 
 
 def with_signal(df: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickwise.operators.bars import MESSAGE_ID, accepted_bars, keep_latest
 from tickwise.operators.indicators import PERIOD, indicators_over_series
 from tickwise.operators.recursive import ema_recursive
-from tickwise.operators.series import DEFAULT_CHUNK_ROWS
+from tickwise.operators.series import number_series, partition_by_day
 
 BLOCK_OFFSETS = 1_000_000
 BLOCK = "_block"
@@ -63,15 +63,15 @@ def flag_late(
 
 
 def late_flags(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
-    """Distinct accepted bar messages with their ``late`` flag and ``prior_max``."""
-    return flag_late(accepted_bars(messages), block_offsets=block_offsets)
+    """Distinct accepted bar messages with their ``late`` flag and ``prior_max``,
+    partitioned by symbol-day for the indicator windows."""
+    return partition_by_day(flag_late(accepted_bars(messages), block_offsets=block_offsets))
 
 
 def continuous_batch(
     flagged: DataFrame,
     n: int = PERIOD,
     ema: str = "two_point",
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """What the continuous indicator stream emits over a whole topic, in batch.
 
@@ -80,8 +80,8 @@ def continuous_batch(
     the symbol's non-late series and ``_pos``, their 0-based place in it.
     ``ema`` is ``"two_point"`` or ``"recursive"``.
     """
-    series = flagged.where(~F.col("late"))
-    enriched = indicators_over_series(series, n=n, chunk_rows=chunk_rows)
+    series = number_series(flagged.where(~F.col("late")))
+    enriched = indicators_over_series(series, n=n)
     if ema == "recursive":
         enriched = ema_recursive(enriched.drop("ema"), n=n)
     elif ema != "two_point":

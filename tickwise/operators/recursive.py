@@ -6,11 +6,10 @@ on the whole history, so the exact form walks each series in order. It streams
 sorted partitions through Arrow batches, carrying one number per series, so its
 memory does not grow with the series.
 
-The bounded form starts every chunk of a long series from a look-back of at
-least ``lookback`` earlier bars. The seed's influence decays as
-``(1 - a) ** lookback`` -- below 1e-18 of the price range for 300 bars at
-``a = 2/15`` -- so chunks run in parallel and the error stays far below the
-4-decimal rounding.
+The bounded form starts every symbol-day from a look-back of ``lookback``
+earlier bars. The seed's influence decays as ``(1 - a) ** lookback`` -- below
+1e-18 of the price range for 300 bars at ``a = 2/15`` -- so days run in
+parallel and the error stays far below the 4-decimal rounding.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import types as T
 
 from tickwise.functions.numbers import round_indicator
 from tickwise.operators.indicators import PERIOD, smoothing
-from tickwise.operators.series import CHUNK, COPY, key_list, layout_series
+from tickwise.operators.series import COPY, DAY, key_list, with_lookback
 
 DEFAULT_LOOKBACK = 400
 
@@ -53,9 +52,10 @@ def _recursive_runner(group_cols: list[str], a: float):
     return run
 
 
-def _walk(df: DataFrame, group_cols: list[str], time: str, a: float) -> DataFrame:
+def _walk(df: DataFrame, group_cols: list[str], time: str, a: float, shuffle: bool = True) -> DataFrame:
     schema = T.StructType(df.schema.fields + [T.StructField("_ema_raw", T.DoubleType(), True)])
-    ordered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, time)
+    grouped = df.repartition(*group_cols) if shuffle else df
+    ordered = grouped.sortWithinPartitions(*group_cols, time)
     return ordered.mapInPandas(_recursive_runner(group_cols, a), schema)
 
 
@@ -75,13 +75,13 @@ def ema_recursive_bounded(
     time: str = "ts",
     n: int = PERIOD,
     lookback: int = DEFAULT_LOOKBACK,
-    chunk_rows: int = 250_000,
 ) -> DataFrame:
-    """Recursive EMA from a bounded look-back, splitting long series into chunks.
+    """Recursive EMA from a bounded look-back, computed per symbol-day in parallel.
 
-    Adds ``ema_approx`` (unrounded). Rows within the first ``chunk_rows`` of a
-    series are exact; later rows start from at least ``lookback`` earlier bars.
+    ``bars`` must be partitioned by ``(key, day)`` as the clean series is. Adds
+    ``ema_approx`` (unrounded): each day is walked from ``lookback`` earlier
+    bars (or from the series start, which makes early rows exact).
     """
-    laid = layout_series(bars, key, time, chunk_rows, overlap=lookback)
-    walked = _walk(laid, [*key_list(key), CHUNK], time, smoothing(n))
-    return walked.where(~F.col(COPY)).drop(CHUNK, COPY).withColumnRenamed("_ema_raw", "ema_approx")
+    laid = with_lookback(bars, lookback, key, time)
+    walked = _walk(laid, [*key_list(key), DAY], time, smoothing(n), shuffle=False)
+    return walked.where(~F.col(COPY)).drop(COPY).withColumnRenamed("_ema_raw", "ema_approx")

@@ -1,12 +1,18 @@
 """Laying out long ordered series so window work splits across tasks.
 
 A window partitioned by symbol alone sends a symbol's whole history to one
-task. Here each row gets its exact 0-based position in its series, computed
-from per-(symbol, day) counts and their running totals, and the series is cut
-into chunks of ``chunk_rows`` positions. The last ``overlap`` rows of every
-chunk are copied into the next one, so a window that looks back ``overlap``
-rows sees exactly what it would see over the unsplit series. Windows then
-partition by ``(symbol, chunk)`` and the copies are dropped afterwards.
+task. Here the unit of work is one symbol-day instead: the clean series is
+hash-partitioned by ``(symbol, UTC day)`` once, and a symbol-day holds at most
+one bar per second, so no task grows with the length of a history.
+
+A window that looks back ``r`` rows needs, at the start of each day, the ``r``
+rows before it -- which may lie in several earlier days when days are thin.
+Those rows are found among the last ``r`` rows of each day (a small set),
+placed by their exact series position (from per-day counts and running
+totals) and copied into the days that need them, flagged ``_copy``. Only the
+copies move; the bulk of the rows stays where it is, and the windows run on
+the existing partitioning. Dropping the copies afterwards gives exactly the
+values of one window over the whole series.
 """
 
 from __future__ import annotations
@@ -14,35 +20,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.bars import DAY
-
+DAY = "_day"
 POS = "_pos"
-CHUNK = "_chunk"
 COPY = "_copy"
 
-# Rows per chunk: large enough that per-chunk overhead is negligible, small
-# enough that one chunk sorts comfortably inside one task.
-DEFAULT_CHUNK_ROWS = 250_000
-
 
 def key_list(key: str | list[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def number_series(df: DataFrame, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
-    """Add ``_pos``: the 0-based rank of each row in its key's series by ``time``.
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    ``time`` must be unique within a key. The running totals are computed on the
-    small per-(key, day) count table; the join back is broadcast by adaptive
-    execution when that table is small enough, and is a co-partitioned join
-    otherwise.
-    """
+
+def partition_by_day(df: DataFrame, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
+    """Hash-partition rows by ``(key, UTC day of time)`` into the session's shuffle partition count."""
     keys = key_list(key)
     if DAY not in df.columns:
         df = df.withColumn(DAY, F.to_date(F.col(time)))
+    return df.repartition(shuffle_partitions(df), *keys, DAY)
+
+
+def day_starts(df: DataFrame, key: str | list[str] = "symbol") -> DataFrame:
+    """Per (key, day): ``_n`` rows and ``_start``, the series position of the day's first row."""
+    keys = key_list(key)
     counts = df.groupBy(*keys, DAY).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*keys, DAY, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+
+
+def number_series(df: DataFrame, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
+    """Add ``_pos``: the 0-based rank of each row in its key's series by ``time`` (unique per key).
+
+    ``df`` must carry the day column (see :func:`partition_by_day`).
+    """
+    keys = key_list(key)
+    starts = day_starts(df, keys).select(*keys, DAY, "_start")
     within = Window.partitionBy(*keys, DAY).orderBy(time)
     return (
         df.join(starts, [*keys, DAY])
@@ -51,27 +64,34 @@ def number_series(df: DataFrame, key: str | list[str] = "symbol", time: str = "t
     )
 
 
-def split_series(df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, overlap: int = 14) -> DataFrame:
-    """Add ``_chunk`` and ``_copy``; rows in a chunk's last ``overlap`` positions are
-    also emitted into the next chunk with ``_copy = true``."""
-    if overlap > chunk_rows:
-        raise ValueError("overlap must not exceed chunk_rows")
-    own = F.floor(F.col(POS) / chunk_rows)
-    tail = (F.col(POS) % chunk_rows) >= (chunk_rows - overlap)
-    targets = F.when(F.lit(overlap > 0) & tail, F.array(own, own + 1)).otherwise(F.array(own))
-    return (
-        df.withColumn("_own", own)
-        .withColumn(CHUNK, F.explode(targets))
-        .withColumn(COPY, F.col(CHUNK) != F.col("_own"))
-        .drop("_own")
-    )
+def with_lookback(df: DataFrame, rows: int, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
+    """``df`` plus, for every (key, day), copies of the ``rows`` rows preceding the day.
 
-
-def layout_series(
-    df: DataFrame,
-    key: str | list[str] = "symbol",
-    time: str = "ts",
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    overlap: int = 14,
-) -> DataFrame:
-    return split_series(number_series(df, key, time), chunk_rows, overlap)
+    ``df`` must be partitioned by :func:`partition_by_day`. The result keeps
+    that partitioning and has ``_copy``; windows over ``(key, _day)`` ordered
+    by ``time`` that look back at most ``rows`` rows are then exact for the
+    rows with ``_copy = false``.
+    """
+    keys = key_list(key)
+    base = df.withColumn(COPY, F.lit(False))
+    if rows <= 0:
+        return base
+    starts = day_starts(df, keys)
+    following = Window.partitionBy(*keys).orderBy(DAY).rowsBetween(1, rows)
+    targets = starts.select(
+        *keys, DAY, "_n", "_start",
+        F.collect_list(F.struct(F.col(DAY).alias("d"), F.col("_start").alias("s"))).over(following).alias("_next"),
+    )
+    from_end = Window.partitionBy(*keys, DAY).orderBy(F.col(time).desc())
+    tails = df.withColumn("_back", F.row_number().over(from_end)).where(F.col("_back") <= rows)
+    placed = (
+        tails.join(targets, [*keys, DAY])
+        .withColumn("_p", F.col("_start") + F.col("_n") - F.col("_back"))
+        .withColumn("_t", F.explode("_next"))
+        .where(F.col("_p") >= F.col("_t.s") - rows)
+    )
+    copies = placed.select(
+        *[F.col("_t.d").alias(DAY) if c == DAY else F.col(c) for c in df.columns],
+        F.lit(True).alias(COPY),
+    ).repartition(shuffle_partitions(df), *keys, DAY)
+    return base.unionByName(copies)

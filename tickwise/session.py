@@ -64,7 +64,15 @@ def materialize(df: DataFrame) -> DataFrame:
     series and its per-day counts, say): without it Spark would recompute the
     whole upstream -- JSON decoding included -- once per branch. The written
     copy also cuts the lineage, so a lost executor only repeats work from here.
-    Partitioning is kept, so later steps keyed the same way do not shuffle.
+    Hash partitioning is kept, so later steps keyed the same way do not shuffle.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    work_root(spark)
+    # Plan the write without adaptive execution: an adaptive plan reports its
+    # partitioning as unknown to the checkpoint, and later steps would shuffle again.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
