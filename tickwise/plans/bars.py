@@ -71,10 +71,10 @@ def candlestick_series(spark: SparkSession, root: str) -> DataFrame:
 def chronological_bars(spark: SparkSession, root: str) -> DataFrame:
     """Clean bars with their 1-based position in the symbol's series, oldest first."""
     numbered = number_series(_series(spark, root))
-    return (
-        numbered.select("symbol", "ts", (F.col("_pos") + 1).alias("position"), "close")
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", "position")
+    # (symbol, position) is unique, so the range-partitioned sort splits a long
+    # series evenly instead of sending it to one task.
+    return numbered.select("symbol", "ts", (F.col("_pos") + 1).alias("position"), "close").orderBy(
+        "symbol", "position"
     )
 
 

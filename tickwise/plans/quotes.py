@@ -101,9 +101,11 @@ def _hourly_series(spark: SparkSession, root: str) -> DataFrame:
 def publish_bar_topic(spark: SparkSession, root: str) -> DataFrame:
     """Publish hourly archive bars as keyed JSON messages, oldest first per symbol.
 
-    Messages go to a fresh topic folder with ``key`` and ``value`` columns; each
-    symbol's messages sit in one file in time order, as one key does in one
-    partition of a broker topic. ``seq`` is each bar's place in that order.
+    Messages go to a fresh topic folder with ``key`` and ``value`` columns,
+    range-partitioned by (symbol, time) and sorted within each file, so reading
+    a symbol's files in name order gives its bars oldest first; a long series
+    spans several files instead of one oversized task. ``seq`` is each bar's
+    place in that order.
     """
     numbered = number_series(_hourly_series(spark, root))
     messages = numbered.select(
@@ -115,7 +117,7 @@ def publish_bar_topic(spark: SparkSession, root: str) -> DataFrame:
     )
     out = fresh_dir(spark, "bar-topic")
     (
-        messages.repartition("symbol")
+        messages.repartitionByRange("symbol", "ts")
         .sortWithinPartitions("symbol", "ts")
         .select("key", "value", "symbol", "ts", "seq")
         .write.mode("overwrite")
