@@ -136,7 +136,7 @@ def ema_recursive(spark: SparkSession, root: str) -> DataFrame:
 
 def ema_recursive_bounded(spark: SparkSession, root: str) -> DataFrame:
     """The recursive EMA from a bounded look-back, so long series split across tasks."""
-    return bounded_ema(_series(spark, root).select("symbol", "ts", "close")).select(
+    return bounded_ema(_series(spark, root).select("symbol", "ts", "close", DAY)).select(
         "symbol", "ts", "ema_approx"
     )
 
