@@ -45,8 +45,8 @@ def test_golden_series(spark):
     assert got == [(c, ma, e2, rsi, sig) for c, ma, e2, _, rsi, sig in GOLDEN]
 
 
-def test_day_layout_matches_one_window_over_whole_series(spark):
-    """Thin days (1-3 bars) and dense days (40 bars) mixed: look-back copies span several days."""
+def test_month_layout_matches_one_window_over_whole_series(spark):
+    """Thin months (1-3 bars) and dense months (40 bars) mixed: look-back copies span several months."""
     import random
     from datetime import timedelta
 
@@ -54,10 +54,10 @@ def test_day_layout_matches_one_window_over_whole_series(spark):
 
     rng = random.Random(5)
     rows, t, off = [], T0, 0
-    for day in range(30):
-        per_day = rng.choice([1, 2, 3, 40])
-        for k in range(per_day):
-            ts = T0 + timedelta(days=day, minutes=20 * k)
+    for month in range(14):
+        per_month = rng.choice([1, 2, 3, 40])
+        for k in range(per_month):
+            ts = T0 + timedelta(days=31 * month, minutes=20 * k)
             close = None if rng.random() < 0.03 else round(100 + rng.uniform(-3, 3), 2)
             rows.append(("MIX.XX", bar_value(ts, close), 0, off, ts))
             off += 1

@@ -18,6 +18,6 @@ def test_with_indicators_plan(spark, data_dir):
     windows = re.findall(r"Window \[.*?windowspecdefinition\(([^)]*?)[,)]", plan)
     assert windows and all("symbol" in w for w in windows)
     assert all(" windowspecdefinition(ts" not in line for line in plan.splitlines())
-    # Bulk rows keep the clean series' (symbol, day) partitioning; only the
+    # Bulk rows keep the clean series' (symbol, month) partitioning; only the
     # look-back copies are shuffled to join them.
-    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, _day#\d+", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, _month#\d+", plan)) == 1

@@ -21,7 +21,7 @@ from tickwise.functions.messages import (
 )
 from tickwise.functions.numbers import is_finite
 from tickwise.functions.times import parse_bar_time
-from tickwise.operators.series import DAY, key_list, partition_by_day
+from tickwise.operators.series import MONTH, key_list, partition_by_month
 
 MESSAGE_ID = ["partition", "offset"]
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume"]
@@ -107,13 +107,14 @@ def keep_latest(df: DataFrame, keys: list[str], order: str = "offset") -> DataFr
 def clean_series(accepted: DataFrame, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
     """Accepted bars with one row per ``(key, time)``, the last to arrive.
 
-    Rows are hash-partitioned by ``(key, UTC day)`` rather than by key alone so
-    that one very busy symbol is spread over as many tasks as it has days; a
-    day of one symbol holds at most one bar per second. The day column stays on
-    the rows so later steps reuse this partitioning instead of shuffling again.
+    Rows are hash-partitioned by ``(key, UTC month)`` rather than by key alone
+    so that one very busy symbol is spread over as many tasks as it has months;
+    a month of one symbol holds at most one bar per second. The month column
+    stays on the rows so later steps reuse this partitioning instead of
+    shuffling again.
     """
     keys = key_list(key)
-    return keep_latest(partition_by_day(accepted, keys, time), [*keys, DAY, time], "offset")
+    return keep_latest(partition_by_month(accepted, keys, time), [*keys, MONTH, time], "offset")
 
 
 def clean_bars(messages: DataFrame) -> DataFrame:

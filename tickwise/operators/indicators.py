@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.numbers import round_indicator
 from tickwise.functions.signals import signal_label
-from tickwise.operators.series import COPY, DAY, key_list, with_lookback
+from tickwise.operators.series import COPY, MONTH, key_list, with_lookback
 
 PERIOD = 14
 
@@ -84,18 +84,18 @@ def indicators_over_series(
     n: int = PERIOD,
     lead_rows: int = 0,
 ) -> DataFrame:
-    """Every bar with its indicator columns, computed per symbol-day with look-back copies.
+    """Every bar with its indicator columns, computed per symbol-month with look-back copies.
 
-    ``bars`` must be partitioned by ``(key, day)`` as the clean series is, and
+    ``bars`` must be partitioned by ``(key, month)`` as the clean series is, and
     ``time`` unique per key. The result has one row per input bar. With
     ``lead_rows > 0`` the rows are returned before the copies are dropped, with
     ``lead_rows`` extra rows of exact look-back, so a caller can apply a
-    further window (such as the previous row's signal) over ``(key, _day)``
+    further window (such as the previous row's signal) over ``(key, _month)``
     and drop ``_copy`` rows itself.
     """
     keys = key_list(key)
     laid = with_lookback(bars, n + lead_rows, keys, time)
-    enriched = add_indicator_columns(laid, [*keys, DAY], time, n)
+    enriched = add_indicator_columns(laid, [*keys, MONTH], time, n)
     if lead_rows:
         return enriched
     return enriched.where(~F.col(COPY)).drop(COPY)

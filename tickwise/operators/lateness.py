@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickwise.operators.bars import MESSAGE_ID, accepted_bars, keep_latest
 from tickwise.operators.indicators import PERIOD, indicators_over_series
 from tickwise.operators.recursive import ema_recursive
-from tickwise.operators.series import number_series, partition_by_day
+from tickwise.operators.series import number_series, partition_by_month
 
 BLOCK_OFFSETS = 1_000_000
 BLOCK = "_block"
@@ -64,8 +64,8 @@ def flag_late(
 
 def late_flags(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
     """Distinct accepted bar messages with their ``late`` flag and ``prior_max``,
-    partitioned by symbol-day for the indicator windows."""
-    return partition_by_day(flag_late(accepted_bars(messages), block_offsets=block_offsets))
+    partitioned by symbol-month for the indicator windows."""
+    return partition_by_month(flag_late(accepted_bars(messages), block_offsets=block_offsets))
 
 
 def continuous_batch(

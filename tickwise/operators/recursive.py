@@ -6,9 +6,9 @@ on the whole history, so the exact form walks each series in order. It streams
 sorted partitions through Arrow batches, carrying one number per series, so its
 memory does not grow with the series.
 
-The bounded form starts every symbol-day from a look-back of ``lookback``
+The bounded form starts every symbol-month from a look-back of ``lookback``
 earlier bars. The seed's influence decays as ``(1 - a) ** lookback`` -- below
-1e-18 of the price range for 300 bars at ``a = 2/15`` -- so days run in
+1e-18 of the price range for 300 bars at ``a = 2/15`` -- so months run in
 parallel and the error stays far below the 4-decimal rounding.
 """
 
@@ -23,9 +23,9 @@ from pyspark.sql import types as T
 
 from tickwise.functions.numbers import round_indicator
 from tickwise.operators.indicators import PERIOD, smoothing
-from tickwise.operators.series import COPY, DAY, key_list, with_lookback
+from tickwise.operators.series import COPY, MONTH, key_list, with_lookback
 
-DEFAULT_LOOKBACK = 400
+DEFAULT_LOOKBACK = 300
 
 
 def _recursive_runner(group_cols: list[str], a: float):
@@ -76,12 +76,12 @@ def ema_recursive_bounded(
     n: int = PERIOD,
     lookback: int = DEFAULT_LOOKBACK,
 ) -> DataFrame:
-    """Recursive EMA from a bounded look-back, computed per symbol-day in parallel.
+    """Recursive EMA from a bounded look-back, computed per symbol-month in parallel.
 
-    ``bars`` must be partitioned by ``(key, day)`` as the clean series is. Adds
-    ``ema_approx`` (unrounded): each day is walked from ``lookback`` earlier
+    ``bars`` must be partitioned by ``(key, month)`` as the clean series is. Adds
+    ``ema_approx`` (unrounded): each month is walked from ``lookback`` earlier
     bars (or from the series start, which makes early rows exact).
     """
     laid = with_lookback(bars, lookback, key, time)
-    walked = _walk(laid, [*key_list(key), DAY], time, smoothing(n), shuffle=False)
+    walked = _walk(laid, [*key_list(key), MONTH], time, smoothing(n), shuffle=False)
     return walked.where(~F.col(COPY)).drop(COPY).withColumnRenamed("_ema_raw", "ema_approx")

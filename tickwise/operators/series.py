@@ -1,18 +1,19 @@
 """Laying out long ordered series so window work splits across tasks.
 
 A window partitioned by symbol alone sends a symbol's whole history to one
-task. Here the unit of work is one symbol-day instead: the clean series is
-hash-partitioned by ``(symbol, UTC day)`` once, and a symbol-day holds at most
-one bar per second, so no task grows with the length of a history.
-
-A window that looks back ``r`` rows needs, at the start of each day, the ``r``
-rows before it -- which may lie in several earlier days when days are thin.
-Those rows are found among the last ``r`` rows of each day (a small set),
-placed by their exact series position (from per-day counts and running
-totals) and copied into the days that need them, flagged ``_copy``. Only the
-copies move; the bulk of the rows stays where it is, and the windows run on
-the existing partitioning. Dropping the copies afterwards gives exactly the
-values of one window over the whole series.
+task. Here the unit of work is one symbol-month instead: the clean series is
+hash-partitioned by ``(symbol, UTC calendar month)`` once. Bar times have
+whole seconds and are unique per symbol, so a symbol-month holds at most
+2,678,400 bars however long the history or busy the symbol.
+
+A window that looks back ``r`` rows needs, at the start of each month, the
+``r`` rows before it -- which may lie in several earlier months when months
+are thin. Those rows are found among the last ``r`` rows of each month (a
+small set), placed by their exact series position (from per-month counts and
+running totals) and copied into the months that need them, flagged ``_copy``.
+Only the copies move; the bulk of the rows stays where it is, and the windows
+run on the existing partitioning. Dropping the copies afterwards gives
+exactly the values of one window over the whole series.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY = "_day"
+MONTH = "_month"
 POS = "_pos"
 COPY = "_copy"
 
@@ -33,42 +34,47 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partition_by_day(df: DataFrame, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
-    """Hash-partition rows by ``(key, UTC day of time)`` into the session's shuffle partition count."""
+def month_of(time: str = "ts"):
+    """The UTC calendar month of ``time``, as its first day."""
+    return F.trunc(F.to_date(F.col(time)), "month")
+
+
+def partition_by_month(df: DataFrame, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
+    """Hash-partition rows by ``(key, month of time)`` into the session's shuffle partition count."""
     keys = key_list(key)
-    if DAY not in df.columns:
-        df = df.withColumn(DAY, F.to_date(F.col(time)))
-    return df.repartition(shuffle_partitions(df), *keys, DAY)
+    if MONTH not in df.columns:
+        df = df.withColumn(MONTH, month_of(time))
+    return df.repartition(shuffle_partitions(df), *keys, MONTH)
 
 
-def day_starts(df: DataFrame, key: str | list[str] = "symbol") -> DataFrame:
-    """Per (key, day): ``_n`` rows and ``_start``, the series position of the day's first row."""
+def month_starts(df: DataFrame, key: str | list[str] = "symbol") -> DataFrame:
+    """Per (key, month): ``_n`` rows and ``_start``, the series position of the month's first row."""
     keys = key_list(key)
-    counts = df.groupBy(*keys, DAY).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*keys, MONTH).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, -1)
     return counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
 
 
 def number_series(df: DataFrame, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
     """Add ``_pos``: the 0-based rank of each row in its key's series by ``time`` (unique per key).
 
-    ``df`` must carry the day column (see :func:`partition_by_day`).
+    ``df`` must carry the month column (see :func:`partition_by_month`).
     """
     keys = key_list(key)
-    starts = day_starts(df, keys).select(*keys, DAY, "_start")
-    within = Window.partitionBy(*keys, DAY).orderBy(time)
+    starts = month_starts(df, keys).select(*keys, MONTH, "_start")
+    within = Window.partitionBy(*keys, MONTH).orderBy(time)
     return (
-        df.join(starts, [*keys, DAY])
+        df.join(starts, [*keys, MONTH])
         .withColumn(POS, F.col("_start") + F.row_number().over(within) - 1)
         .drop("_start")
     )
 
 
 def with_lookback(df: DataFrame, rows: int, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
-    """``df`` plus, for every (key, day), copies of the ``rows`` rows preceding the day.
+    """``df`` plus, for every (key, month), copies of the ``rows`` rows preceding the month.
 
-    ``df`` must be partitioned by :func:`partition_by_day`. The result keeps
-    that partitioning and has ``_copy``; windows over ``(key, _day)`` ordered
+    ``df`` must be partitioned by :func:`partition_by_month`. The result keeps
+    that partitioning and has ``_copy``; windows over ``(key, _month)`` ordered
     by ``time`` that look back at most ``rows`` rows are then exact for the
     rows with ``_copy = false``.
     """
@@ -76,22 +82,22 @@ def with_lookback(df: DataFrame, rows: int, key: str | list[str] = "symbol", tim
     base = df.withColumn(COPY, F.lit(False))
     if rows <= 0:
         return base
-    starts = day_starts(df, keys)
-    following = Window.partitionBy(*keys).orderBy(DAY).rowsBetween(1, rows)
+    starts = month_starts(df, keys)
+    following = Window.partitionBy(*keys).orderBy(MONTH).rowsBetween(1, rows)
     targets = starts.select(
-        *keys, DAY, "_n", "_start",
-        F.collect_list(F.struct(F.col(DAY).alias("d"), F.col("_start").alias("s"))).over(following).alias("_next"),
+        *keys, MONTH, "_n", "_start",
+        F.collect_list(F.struct(F.col(MONTH).alias("d"), F.col("_start").alias("s"))).over(following).alias("_next"),
     )
-    from_end = Window.partitionBy(*keys, DAY).orderBy(F.col(time).desc())
+    from_end = Window.partitionBy(*keys, MONTH).orderBy(F.col(time).desc())
     tails = df.withColumn("_back", F.row_number().over(from_end)).where(F.col("_back") <= rows)
     placed = (
-        tails.join(targets, [*keys, DAY])
+        tails.join(targets, [*keys, MONTH])
         .withColumn("_p", F.col("_start") + F.col("_n") - F.col("_back"))
         .withColumn("_t", F.explode("_next"))
         .where(F.col("_p") >= F.col("_t.s") - rows)
     )
     copies = placed.select(
-        *[F.col("_t.d").alias(DAY) if c == DAY else F.col(c) for c in df.columns],
+        *[F.col("_t.d").alias(MONTH) if c == MONTH else F.col(c) for c in df.columns],
         F.lit(True).alias(COPY),
-    ).repartition(shuffle_partitions(df), *keys, DAY)
+    ).repartition(shuffle_partitions(df), *keys, MONTH)
     return base.unionByName(copies)

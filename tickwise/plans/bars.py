@@ -11,7 +11,7 @@ from tickwise.operators.lateness import continuous_batch, late_flags
 from tickwise.session import materialize
 from tickwise.operators.recursive import ema_recursive as recursive_ema
 from tickwise.operators.recursive import ema_recursive_bounded as bounded_ema
-from tickwise.operators.series import COPY, DAY, number_series
+from tickwise.operators.series import COPY, MONTH, number_series
 from tickwise.sources.tables import read_table
 
 BAR_TOPIC = "bar_messages"
@@ -136,7 +136,7 @@ def ema_recursive(spark: SparkSession, root: str) -> DataFrame:
 
 def ema_recursive_bounded(spark: SparkSession, root: str) -> DataFrame:
     """The recursive EMA from a bounded look-back, so long series split across tasks."""
-    return bounded_ema(_series(spark, root).select("symbol", "ts", "close", DAY)).select(
+    return bounded_ema(_series(spark, root).select("symbol", "ts", "close", MONTH)).select(
         "symbol", "ts", "ema_approx"
     )
 
@@ -174,7 +174,7 @@ def daily_signal_summary(spark: SparkSession, root: str) -> DataFrame:
 def signal_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Only the bars whose signal differs from the previous bar's (and each first bar)."""
     laid = with_signal(indicators_over_series(_series(spark, root), lead_rows=1))
-    w = Window.partitionBy("symbol", DAY).orderBy("ts")
+    w = Window.partitionBy("symbol", MONTH).orderBy("ts")
     prev = laid.withColumn("previous_signal", F.lag("signal").over(w)).where(~F.col(COPY))
     return prev.where(
         F.col("previous_signal").isNull() | (F.col("previous_signal") != F.col("signal"))

@@ -9,7 +9,7 @@ from tickwise.functions.messages import encode_bar_value, encode_key
 from tickwise.operators import quotes as ops
 from tickwise.operators.bars import clean_bars as clean_bar_series
 from tickwise.operators.indicators import indicators_over_series, with_signal
-from tickwise.operators.series import number_series, partition_by_day
+from tickwise.operators.series import number_series, partition_by_month
 from tickwise.session import fresh_dir, materialize
 from tickwise.sources.tables import read_table
 
@@ -95,7 +95,7 @@ def ingest_quote_archive(spark: SparkSession, root: str) -> DataFrame:
 def _hourly_series(spark: SparkSession, root: str) -> DataFrame:
     bars = archive_bars(spark, root).where(F.col("interval") == BAR_INTERVAL)
     cols = bars.select("symbol", "ts", "open", "high", "low", "close", "volume", "request_id")
-    return materialize(partition_by_day(cols))
+    return materialize(partition_by_month(cols))
 
 
 def publish_bar_topic(spark: SparkSession, root: str) -> DataFrame:
