@@ -87,3 +87,34 @@ def test_history_rewrite_replaces_only_its_batch(spark, scratch):
     append_history(rows.where(F.col("batch_id") == 2), path)
     append_history(rows.where(F.col("batch_id") == 1), path)
     assert sorted(tuple(r) for r in read_history(spark, path).collect()) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_analyzer_outputs(spark, scratch):
+    """Rejected + accepted = distinct messages; history and topic carry the non-late rows."""
+    from tickwise.operators import bars as bar_ops
+    from tickwise.operators import topics as topic_ops
+
+    msgs = topic(spark)
+    folder = f"{scratch}/topic"
+    split_into_files(msgs, folder, [8, 19])
+    schema = spark.read.parquet(folder).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    for q in jobs.start_analyzer(stream, f"{scratch}/out", f"{scratch}/ck"):
+        q.awaitTermination()
+    history = jobs.read_output(spark, f"{scratch}/out", "history")
+    late = jobs.read_output(spark, f"{scratch}/out", "late")
+    rejected = spark.read.parquet(f"{scratch}/out/rejected")
+    distinct = bar_ops.distinct_messages(msgs).count()
+    assert history.count() + late.count() + rejected.dropDuplicates(["partition", "offset"]).count() == distinct
+    expected = continuous_batch(late_flags(msgs)).where(~F.col("late"))
+    assert sorted(r.offset for r in history.where(F.col("partition") == 0).collect()) == sorted(
+        r.offset for r in expected.where(F.col("partition") == 0).collect()
+    )
+    assert sorted(r.seq for r in history.where(F.col("symbol") == "N.XX").collect()) == [0, 1, 2, 3, 4]
+    topic_rows = jobs.read_output(spark, f"{scratch}/out", "indicator_topic")
+    decoded = topic_ops.decode_indicators(
+        topic_rows.select("key", "value", "partition", "offset", F.current_timestamp().alias("timestamp"))
+    )
+    got = sorted((r.symbol, r.ts, r.moving_average, r.ema, r.rsi) for r in decoded.collect())
+    want = sorted((r.symbol, r.ts, r.moving_average, r.ema, r.rsi) for r in history.collect())
+    assert got == want

@@ -206,3 +206,35 @@ def start_month_replay(payloads: DataFrame, out: str, checkpoint: str, trigger:
 
 def label_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("signal", signal_label(F.col("close"), F.col("ema"), F.col("rsi")))
+
+
+def start_live_topics(spark, servers: str, out: str, checkpoints: str,
+                      bar_topic: str = "stock_data", indicator_topic: str = "stock_indicators",
+                      signal_topic: str = "trading_signals") -> list[StreamingQuery]:
+    """Analyzer and signal job on broker topics, with the indicator topic between them.
+
+    The analyzer reads ``bar_topic`` and, per micro-batch, publishes indicator
+    messages to ``indicator_topic`` and appends the history under ``out``; the
+    signal job reads ``indicator_topic`` and publishes to ``signal_topic``.
+    Each query keeps its offsets in its own checkpoint under ``checkpoints``.
+    """
+    from tickwise.sources.topics import read_topic_stream, write_topic, write_topic_stream
+
+    bars = read_topic_stream(spark, servers, bar_topic)
+    q_rejected = start_file_sink(rejected_messages(bars), f"{out}/rejected", f"{checkpoints}/rejected")
+    rows = continuous_indicators(bars)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            write_topic(indicator_topic_rows(batch), servers, indicator_topic)
+            history_rows(batch).write.mode("overwrite").parquet(f"{out}/history/{EPOCH}={epoch_id}")
+        finally:
+            batch.unpersist()
+
+    q_analyzer = start_batches(rows, publish, f"{checkpoints}/analyzer", {"processingTime": "5 seconds"})
+    indicators = read_topic_stream(spark, servers, indicator_topic)
+    q_signals = write_topic_stream(
+        topic_ops.signal_messages_out(signal_job(indicators)), servers, signal_topic, f"{checkpoints}/signals"
+    )
+    return [q_rejected, q_analyzer, q_signals]
