@@ -118,3 +118,25 @@ def test_analyzer_outputs(spark, scratch):
     got = sorted((r.symbol, r.ts, r.moving_average, r.ema, r.rsi) for r in decoded.collect())
     want = sorted((r.symbol, r.ts, r.moving_average, r.ema, r.rsi) for r in history.collect())
     assert got == want
+
+
+def test_archive_ingest_keeps_newest_fetch_across_batches(spark, scratch):
+    import json
+    from datetime import datetime
+
+    def body(close):
+        entry = {"1. open": "1", "2. high": "2", "3. low": "0.5", "4. close": close, "5. volume": "10"}
+        return json.dumps({"Time Series (60min)": {"2024-01-02 09:00:00": entry}})
+
+    schema = ("request_id bigint, symbol string, month string, interval string, status int, body string, "
+              "fetched_at timestamp")
+    newer = spark.createDataFrame([(2, "Q.XX", "2024-01", "60min", 200, body("1.5"), datetime(2024, 2, 2))], schema)
+    older = spark.createDataFrame([(1, "Q.XX", "2024-01", "60min", 200, body("1.2"), datetime(2024, 2, 1))], schema)
+    folder = f"{scratch}/archive"
+    newer.coalesce(1).write.parquet(folder)
+    time.sleep(0.05)
+    older.coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(newer.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    jobs.start_archive_ingest(stream, f"{scratch}/bars", f"{scratch}/ck").awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/bars").collect()
+    assert [(r.request_id, r.close) for r in rows] == [(2, 1.5)]

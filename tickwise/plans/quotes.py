@@ -92,12 +92,23 @@ def ingest_quote_archive(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["bars"]).select(*ops.ARCHIVE_BAR_COLUMNS)
 
 
-def _hourly_series(spark: SparkSession, root: str) -> DataFrame:
-    bars = archive_bars(spark, root).where(F.col("interval") == BAR_INTERVAL)
-    cols = bars.select("symbol", "ts", "open", "high", "low", "close", "volume", "request_id")
+def hourly_series(bars: DataFrame) -> DataFrame:
+    """Hourly archive bars laid out as a clean series (partitioned by symbol-month, written once)."""
+    hourly = bars.where(F.col("interval") == BAR_INTERVAL)
+    cols = hourly.select("symbol", "ts", "open", "high", "low", "close", "volume", "request_id")
     return materialize(partition_by_month(cols))
 
 
+def signals_from_bars(bars: DataFrame) -> DataFrame:
+    """Indicators and labels over archive bars, per symbol in time order."""
+    enriched = indicators_over_series(hourly_series(bars))
+    return with_signal(enriched).select("symbol", "ts", "close", "moving_average", "ema", "rsi", "signal")
+
+
+def _hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_series(archive_bars(spark, root))
+
+
 def publish_bar_topic(spark: SparkSession, root: str) -> DataFrame:
     """Publish hourly archive bars as keyed JSON messages, oldest first per symbol.
 
@@ -128,8 +139,7 @@ def publish_bar_topic(spark: SparkSession, root: str) -> DataFrame:
 
 def quotes_to_signals(spark: SparkSession, root: str) -> DataFrame:
     """The whole chain in batch: archive to hourly bars, indicators and labels."""
-    enriched = indicators_over_series(_hourly_series(spark, root))
-    return with_signal(enriched).select("symbol", "ts", "close", "moving_average", "ema", "rsi", "signal")
+    return signals_from_bars(archive_bars(spark, root))
 
 
 def month_backfill_plan(spark: SparkSession, root: str) -> DataFrame:

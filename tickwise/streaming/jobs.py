@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -25,6 +26,7 @@ from tickwise.operators import bars as bar_ops
 from tickwise.operators import feeds as feed_ops
 from tickwise.operators import quotes as quote_ops
 from tickwise.operators import topics as topic_ops
+from tickwise.session import materialize
 from tickwise.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, continuous_state_function
 
 EPOCH = "_epoch"
@@ -238,3 +240,45 @@ def start_live_topics(spark, servers: str, out: str, checkpoints: str,
         topic_ops.signal_messages_out(signal_job(indicators)), servers, signal_topic, f"{checkpoints}/signals"
     )
     return [q_rejected, q_analyzer, q_signals]
+
+
+def upsert_chosen_bars(batch: DataFrame, table: str) -> None:
+    """Merge a micro-batch of archived responses into the month-partitioned bar table.
+
+    For each (symbol, interval, month) the accepted response fetched last
+    (ties: highest id) wins, whichever micro-batch it arrived in: the batch's
+    candidates are compared with the response already chosen for that month,
+    and only the months they touch are rewritten. Replaying a batch leaves the
+    table unchanged.
+    """
+    spark = batch.sparkSession
+    classified = quote_ops.classify_payloads(batch)
+    candidates = quote_ops.choose_responses(classified)
+    touched = candidates.select("month").distinct()
+    try:
+        current = spark.read.parquet(table).join(touched, "month", "left_semi")
+    except AnalysisException:
+        current = None  # the first batch creates the table
+    new_bars = quote_ops.typed_entries(quote_ops.flatten_payloads(candidates)).where(F.col("reason").isNull())
+    new_bars = new_bars.select(*quote_ops.ARCHIVE_BAR_COLUMNS, "month", "fetched_at")
+    if current is not None:
+        new_bars = new_bars.unionByName(current.select(*new_bars.columns))
+    newest = Window.partitionBy("symbol", "interval", "month").orderBy(
+        F.col("fetched_at").desc(), F.col("request_id").desc()
+    )
+    chosen = new_bars.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+    # The rewrite replaces files the merge reads, so the merged rows are
+    # written to the shared checkpoint folder first.
+    chosen = materialize(chosen)
+    (
+        chosen.repartition("month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(table)
+    )
+
+
+def start_archive_ingest(payloads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a bar table current from a stream of archived responses (see :func:`upsert_chosen_bars`)."""
+    return start_batches(payloads, lambda batch, _epoch: upsert_chosen_bars(batch, table), checkpoint, trigger)
