@@ -20,7 +20,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickwise.functions.messages import encode_indicator_value, encode_key
 from tickwise.functions.numbers import round_indicator
-from tickwise.functions.signals import signal_label
 from tickwise.functions.times import epoch_day
 from tickwise.operators import bars as bar_ops
 from tickwise.operators import feeds as feed_ops
@@ -206,9 +205,6 @@ def start_month_replay(payloads: DataFrame, out: str, checkpoint: str, trigger:
     return start_batches(payloads, batch_writer({"bars": bars}, out), checkpoint, trigger)
 
 
-def label_rows(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("signal", signal_label(F.col("close"), F.col("ema"), F.col("rsi")))
-
 
 def start_live_topics(spark, servers: str, out: str, checkpoints: str,
                       bar_topic: str = "stock_data", indicator_topic: str = "stock_indicators",
