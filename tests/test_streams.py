@@ -140,3 +140,49 @@ def test_archive_ingest_keeps_newest_fetch_across_batches(spark, scratch):
     jobs.start_archive_ingest(stream, f"{scratch}/bars", f"{scratch}/ck").awaitTermination()
     rows = spark.read.parquet(f"{scratch}/bars").collect()
     assert [(r.request_id, r.close) for r in rows] == [(2, 1.5)]
+
+
+def test_threshold_release_stream_equals_batch(spark, scratch):
+    from datetime import datetime
+
+    from tickwise.operators.feeds import threshold_release
+
+    rows, seq = [], 0
+    for symbol, sizes in [("S.XX", [3, 1, 3, 5, 4, 2, 6]), ("T.XX", [1, 1, 1, 1, 1, 9])]:
+        seq = 0
+        for b, n in enumerate(sizes):
+            for _ in range(n):
+                rows.append((symbol, seq, 100 + b, "{}", datetime(2024, 1, 1)))
+                seq += 1
+    rows.append(rows[4])  # stored twice
+    log = spark.createDataFrame(rows, "symbol string, seq bigint, batch_id bigint, item string, pushed_at timestamp")
+    folder = f"{scratch}/log"
+    for lo, hi in [(100, 101), (102, 102), (103, 106)]:
+        log.where(F.col("batch_id").between(lo, hi)).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)
+    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    q = jobs.start_file_sink(jobs.threshold_release_stream(stream), f"{scratch}/out", f"{scratch}/ck")
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    want = sorted(tuple(r) for r in threshold_release(log).select("symbol", "seq", "release_batch_id").collect())
+    assert got == want
+
+
+def test_batch_scoped_stream_equals_daily_batches(spark, scratch):
+    from tickwise.operators import bars as bar_ops
+    from tickwise.operators.indicators import indicators_over_series, with_signal
+
+    msgs = topic(spark)
+    folder = f"{scratch}/topic"
+    days = sorted({r.d for r in msgs.select(F.to_date("timestamp").alias("d")).distinct().collect()})
+    for d in days:
+        msgs.where(F.to_date("timestamp") == F.lit(d)).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)
+    stream = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    jobs.start_batch_scoped(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = jobs.read_output(spark, f"{scratch}/out", "indicators").drop(jobs.EPOCH)
+    accepted = bar_ops.accepted_bars(msgs).withColumn("batch_day", F.to_date("broker_ts"))
+    series = bar_ops.clean_series(accepted, ["symbol", "batch_day"])
+    want = with_signal(indicators_over_series(series, key=["symbol", "batch_day"]))
+    cols = ["symbol", "batch_day", "ts", "close", "moving_average", "ema", "rsi", "signal"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())

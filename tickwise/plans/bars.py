@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import bars as ops
 from tickwise.operators.indicators import indicators_over_series, with_signal
 from tickwise.operators.lateness import continuous_batch, late_flags
-from tickwise.session import materialize
+from tickwise.session import fresh_dir, materialize
 from tickwise.operators.recursive import ema_recursive as recursive_ema
 from tickwise.operators.recursive import ema_recursive_bounded as bounded_ema
 from tickwise.operators.series import COPY, MONTH, number_series
@@ -49,8 +49,17 @@ def parse_event_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct message with the reason it is rejected, or null if accepted."""
-    return ops.with_reason(decode_bars(spark, root)).select("partition", "offset", "symbol", "reason")
+    """Every distinct message with the reason it is rejected, or null if accepted.
+
+    Rejected messages, with their reason and raw value, are written to their
+    own sink (a fresh folder) so nothing is silently lost.
+    """
+    distinct = ops.distinct_messages(_messages(spark, root))
+    sink = fresh_dir(spark, "quarantine")
+    ops.rejected_messages(distinct).select(
+        "partition", "offset", "symbol", "timestamp_text", "broker_ts", "reason", "value"
+    ).write.mode("overwrite").parquet(sink)
+    return ops.with_reason(ops.decode_bars(distinct)).select("partition", "offset", "symbol", "reason")
 
 
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -19,8 +19,13 @@ PLAN_START = "2009-02"
 BAR_INTERVAL = "60min"
 
 
+def read_quote_payloads(spark: SparkSession, root: str, plan: DataFrame | None = None) -> DataFrame:
+    """The archived responses, optionally only those a request plan asked for."""
+    return ops.planned_payloads(read_table(spark, root, ARCHIVE), plan)
+
+
 def _classified(spark: SparkSession, root: str) -> DataFrame:
-    return ops.classify_payloads(read_table(spark, root, ARCHIVE))
+    return ops.classify_payloads(read_quote_payloads(spark, root))
 
 
 def classify_payloads(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,15 @@ from tickwise.operators import feeds as feed_ops
 from tickwise.operators import quotes as quote_ops
 from tickwise.operators import topics as topic_ops
 from tickwise.session import materialize
-from tickwise.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, continuous_state_function
+from tickwise.operators.indicators import indicators_over_series, with_signal
+from tickwise.streaming.state import (
+    OUTPUT_SCHEMA,
+    RELEASE_OUTPUT_SCHEMA,
+    RELEASE_STATE_SCHEMA,
+    STATE_SCHEMA,
+    continuous_state_function,
+    release_state_function,
+)
 
 EPOCH = "_epoch"
 
@@ -278,3 +286,34 @@ def upsert_chosen_bars(batch: DataFrame, table: str) -> None:
 def start_archive_ingest(payloads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep a bar table current from a stream of archived responses (see :func:`upsert_chosen_bars`)."""
     return start_batches(payloads, lambda batch, _epoch: upsert_chosen_bars(batch, table), checkpoint, trigger)
+
+
+def threshold_release_stream(log: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Released history items from a stream of the indicator log (see ``release_state_function``)."""
+    items = log.select("symbol", "seq", "batch_id")
+    return items.groupBy("symbol").applyInPandasWithState(
+        release_state_function(min_rows),
+        RELEASE_OUTPUT_SCHEMA,
+        RELEASE_STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def batch_scoped_rows(batch: DataFrame) -> DataFrame:
+    """Indicators computed over one micro-batch alone, restarting at every batch.
+
+    Within the batch, one bar per symbol and time (the highest offset) forms
+    each symbol's series, and the windows see nothing from earlier batches.
+    """
+    accepted = bar_ops.accepted_bars(batch).withColumn("batch_day", F.to_date("broker_ts"))
+    series = bar_ops.clean_series(accepted)
+    enriched = indicators_over_series(series)
+    return with_signal(enriched).select(
+        "symbol", "batch_day", "ts", "close", "moving_average", "ema", "rsi", "signal"
+    )
+
+
+def start_batch_scoped(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The analyzer as a per-micro-batch job: each batch's indicators restart from nothing."""
+    return start_batches(messages, batch_writer({"indicators": batch_scoped_rows}, out), checkpoint, trigger)
