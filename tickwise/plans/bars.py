@@ -12,13 +12,13 @@ from tickwise.session import fresh_dir, materialize
 from tickwise.operators.recursive import ema_recursive as recursive_ema
 from tickwise.operators.recursive import ema_recursive_bounded as bounded_ema
 from tickwise.operators.series import COPY, MONTH, number_series
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_table, spread_for_parsing
 
 BAR_TOPIC = "bar_messages"
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, BAR_TOPIC)
+    return spread_for_parsing(read_table(spark, root, BAR_TOPIC))
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:

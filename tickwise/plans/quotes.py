@@ -11,7 +11,7 @@ from tickwise.operators.bars import clean_bars as clean_bar_series
 from tickwise.operators.indicators import indicators_over_series, with_signal
 from tickwise.operators.series import number_series, partition_by_month
 from tickwise.session import fresh_dir, materialize
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_table, spread_for_parsing
 
 ARCHIVE = "quote_payloads"
 PLAN_END = "2024-06"
@@ -21,7 +21,7 @@ BAR_INTERVAL = "60min"
 
 def read_quote_payloads(spark: SparkSession, root: str, plan: DataFrame | None = None) -> DataFrame:
     """The archived responses, optionally only those a request plan asked for."""
-    return ops.planned_payloads(read_table(spark, root, ARCHIVE), plan)
+    return ops.planned_payloads(spread_for_parsing(read_table(spark, root, ARCHIVE)), plan)
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:

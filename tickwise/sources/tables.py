@@ -41,3 +41,18 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer input splits than slots.
+
+    A small or unsplittable file (one Parquet row group, say) is read by one
+    or two tasks, and the JSON parsing that follows would run on as few cores.
+    Below that threshold one round-robin shuffle of the raw rows lets every
+    slot parse; a large input already has more splits than slots and is left
+    untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
