@@ -52,29 +52,34 @@ def add_indicator_columns(
     close = F.col("close")
     prev = F.col("prev_close")
     change = F.col("change")
-    out = (
-        df.withColumn("prev_close", F.lag("close").over(w))
-        .withColumn("change", close - prev)
-        .withColumn("gain", F.when(change > 0, change).otherwise(F.lit(0.0)))
-        .withColumn("loss", F.when(change < 0, -change).otherwise(F.lit(0.0)))
-        .withColumn("avg_gain", F.avg("gain").over(frame))
-        .withColumn("avg_loss", F.avg("loss").over(frame))
-        .withColumn("rs", F.try_divide(F.col("avg_gain"), F.col("avg_loss")))
-        .withColumn("moving_average", round_indicator(F.avg("close").over(frame)))
-        .withColumn(
-            "ema",
-            round_indicator(F.when(prev.isNotNull(), a * close + (1 - a) * prev).otherwise(close)),
-        )
-        .withColumn(
-            "rsi",
-            round_indicator(
-                F.when(F.col("avg_loss") == 0, F.lit(100.0)).otherwise(
-                    F.lit(100) - F.lit(100) / (F.lit(1) + F.col("rs"))
+    avg_loss = F.col("avg_loss")
+    # Grouped by dependency level; each call is analysed once.
+    out = df.withColumn("prev_close", F.lag("close").over(w))
+    out = out.withColumn("change", close - prev)
+    out = out.withColumns(
+        {
+            "gain": F.when(change > 0, change).otherwise(F.lit(0.0)),
+            "loss": F.when(change < 0, -change).otherwise(F.lit(0.0)),
+            "ema": round_indicator(F.when(prev.isNotNull(), a * close + (1 - a) * prev).otherwise(close)),
+        }
+    )
+    out = out.withColumns(
+        {
+            "avg_gain": F.avg("gain").over(frame),
+            "avg_loss": F.avg("loss").over(frame),
+            "moving_average": round_indicator(F.avg("close").over(frame)),
+        }
+    )
+    return out.withColumns(
+        {
+            "rs": F.try_divide(F.col("avg_gain"), avg_loss),
+            "rsi": round_indicator(
+                F.when(avg_loss == 0, F.lit(100.0)).otherwise(
+                    F.lit(100) - F.lit(100) / (F.lit(1) + F.try_divide(F.col("avg_gain"), avg_loss))
                 )
             ),
-        )
+        }
     )
-    return out
 
 
 def indicators_over_series(
