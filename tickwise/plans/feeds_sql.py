@@ -123,3 +123,10 @@ FROM grid g LEFT JOIN sessions s ON s.channel = g.channel AND s.connected_at <=
   AND (s.disconnected_at IS NULL OR g.hour < s.disconnected_at)
 GROUP BY ALL
 """
+
+HISTORY_REPLAY_REPORT_SQL = "WITH " + LOG_CTE + """
+SELECT symbol, batch_id, count(DISTINCT pushed_at) AS pushes, count(*) AS items,
+  count(*) FILTER (WHERE pushed_at > first_push) AS extra_items
+FROM (SELECT *, min(pushed_at) OVER (PARTITION BY symbol, batch_id) AS first_push FROM items)
+GROUP BY symbol, batch_id
+"""

@@ -120,3 +120,12 @@ SELECT "partition", "offset",
       || coalesce(signal, 'Unknown Signal') AS alert
 FROM sig
 """
+
+SIGNAL_LABEL_AUDIT_SQL = "WITH " + SIGNALS_DECODED_CTE + """
+SELECT "partition", "offset", symbol, ts, signal, expected, signal = expected AS agrees FROM (
+  SELECT *, CASE WHEN rsi < 30 AND close < ema THEN 'buy'
+                 WHEN rsi > 70 AND close > ema THEN 'sell'
+                 ELSE 'hold' END AS expected
+  FROM sig
+)
+"""
