@@ -186,3 +186,17 @@ def test_batch_scoped_stream_equals_daily_batches(spark, scratch):
     want = with_signal(indicators_over_series(series, key=["symbol", "batch_day"]))
     cols = ["symbol", "batch_day", "ts", "close", "moving_average", "ema", "rsi", "signal"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
+
+
+def test_two_stage_chain_labels_every_analyzed_bar(spark, scratch):
+    from tickwise.operators.indicators import with_signal
+
+    msgs = topic(spark)
+    folder = f"{scratch}/topic"
+    split_into_files(msgs, folder, [8])
+    stream = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    for q in jobs.start_two_stage(stream, spark, f"{scratch}/topics", f"{scratch}/ck"):
+        q.awaitTermination()
+    got = jobs.read_output(spark, f"{scratch}/topics", "signal_topic")
+    want = with_signal(continuous_batch(late_flags(msgs)).where(~F.col("late")))
+    assert sorted((r.offset, r.signal) for r in got.collect()) == sorted((r.offset, r.signal) for r in want.collect())

@@ -317,3 +317,55 @@ def batch_scoped_rows(batch: DataFrame) -> DataFrame:
 def start_batch_scoped(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """The analyzer as a per-micro-batch job: each batch's indicators restart from nothing."""
     return start_batches(messages, batch_writer({"indicators": batch_scoped_rows}, out), checkpoint, trigger)
+
+
+def start_fan_out(log: DataFrame, sessions: DataFrame, out: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Deliver a stream of history items to the static indicator-feed sessions open when each was pushed."""
+
+    def deliveries(batch: DataFrame) -> DataFrame:
+        items = feed_ops.distinct_log(batch).select("symbol", "seq", F.col("pushed_at").alias("published_at"))
+        return feed_ops.deliver(items, sessions, "published_at").select(
+            "session_id", "subscriber_id", "symbol", "seq", "published_at"
+        )
+
+    return start_batches(log, batch_writer({"deliveries": deliveries}, out), checkpoint, trigger)
+
+
+def topic_rows(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages as rows of a file-backed topic, stamped with the time they were published."""
+    return messages.select(
+        "key", "value", F.lit(topic).alias("topic"), "partition", "offset",
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+
+
+def start_two_stage(bars: DataFrame, spark, out: str, checkpoints: str,
+                    trigger: dict | None = None) -> list[StreamingQuery]:
+    """Analyzer then signal job, joined by an indicator topic held as files under ``out``.
+
+    The analyzer publishes indicator messages to ``<out>/indicator_topic``; the
+    signal job reads that folder as a stream and publishes signal messages to
+    ``<out>/signal_topic``. Each topic row carries the time it was published.
+    """
+    rows = continuous_indicators(bars)
+    q_analyzer = start_batches(
+        rows,
+        batch_writer({"indicator_topic": lambda b: topic_rows(indicator_topic_rows(b), "indicators")}, out),
+        f"{checkpoints}/analyzer",
+        trigger,
+    )
+    q_analyzer.awaitTermination()
+    topic_schema = spark.read.parquet(f"{out}/indicator_topic").schema
+    indicators = spark.readStream.schema(topic_schema).parquet(f"{out}/indicator_topic")
+    labelled = signal_job(indicators)
+    q_signals = start_batches(
+        labelled,
+        batch_writer({"signal_topic": lambda b: topic_rows(topic_ops.signal_messages_out(b), "signals")
+                      .join(b.select("partition", "offset", "symbol", "ts", "signal",
+                                     F.col("broker_ts").alias("indicator_published_at")),
+                            ["partition", "offset"])}, out),
+        f"{checkpoints}/signals",
+        trigger,
+    )
+    return [q_analyzer, q_signals]
