@@ -93,34 +93,42 @@ def with_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of each clean bar's last 14 closes (nulls skipped), rounded to 4 decimals."""
     return _indicators(spark, root).select("symbol", "ts", "close", "moving_average")
 
 
 def previous_close(spark: SparkSession, root: str) -> DataFrame:
+    """The previous clean bar's close per symbol; null on the first bar."""
     return _indicators(spark, root).select("symbol", "ts", "close", "prev_close")
 
 
 def ema_two_point(spark: SparkSession, root: str) -> DataFrame:
+    """The blend of each close with the previous close (a = 2/15), rounded to 4 decimals."""
     return _indicators(spark, root).select("symbol", "ts", "close", "ema")
 
 
 def price_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean bar's close minus the previous close, unrounded."""
     return _indicators(spark, root).select("symbol", "ts", "change")
 
 
 def gain_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Each bar's price change split into a non-negative gain and loss."""
     return _indicators(spark, root).select("symbol", "ts", "gain", "loss")
 
 
 def average_gain_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Simple 14-bar rolling means of gain and loss, unrounded."""
     return _indicators(spark, root).select("symbol", "ts", "avg_gain", "avg_loss")
 
 
 def relative_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Mean gain over mean loss per bar; null when there is no loss."""
     return _indicators(spark, root).select("symbol", "ts", "rs")
 
 
 def rsi(spark: SparkSession, root: str) -> DataFrame:
+    """The 14-bar relative strength index per clean bar (simple means), rounded to 4 decimals."""
     return _indicators(spark, root).select("symbol", "ts", "rsi")
 
 

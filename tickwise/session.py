@@ -35,20 +35,25 @@ def work_root(spark: SparkSession) -> str:
     a missing setting is an error, since a machine-local folder would not be
     visible to other executors.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server owns the context; the setting must be given
+        sc = None
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or (sc.getCheckpointDir() if sc else None)
     if root:
-        if not sc.getCheckpointDir():
+        if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    if sc is None:
+        raise ValueError(f"{CHECKPOINT_DIR_KEY} must name a shared folder")
+    master = sc.master
     if not master.startswith("local"):
         raise ValueError(
             f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster session"
         )
     root = tempfile.mkdtemp(prefix="tickwise-")
     spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 

@@ -52,7 +52,11 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     slot parse; a large input already has more splits than slots and is left
     untouched.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as it is
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
