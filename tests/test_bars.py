@@ -11,6 +11,7 @@ B = T0 + timedelta(minutes=61)
 
 
 def odd_messages(spark):
+    # Made up for the test: deliberately broken, duplicated and corrected bar messages.
     good = bar_value(T0, 10.0)
     return messages(
         spark,

@@ -19,7 +19,7 @@ def round4(x):
     return None if x is None else float(Decimal(repr(x)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
 
 
-def reference(closes):
+def by_definition(closes):
     """Moving average, two-point EMA and RSI straight from their definitions (unrounded)."""
     out = []
     for t, c in enumerate(closes):
@@ -59,7 +59,7 @@ def test_stream_step_matches_definition(closes):
         ema = None if c is None else (c if prev is None else A * c + (1 - A) * prev)
         got.append((ma, ema, rsi_value(g, lo)))
         state = (state + [c])[-N:]
-    assert got == reference(closes)
+    assert got == by_definition(closes)
     assert all(0 <= r <= 100 for _, _, r in got)
 
 
@@ -73,7 +73,7 @@ def test_spark_windows_match_definition(spark):
     rng = random.Random(23)
     for _ in range(3):
         closes = [None if rng.random() < 0.1 else round(rng.uniform(1, 200), 2) for _ in range(rng.randrange(1, 80))]
-        want = [tuple(round4(x) for x in row) for row in reference(closes)]
+        want = [tuple(round4(x) for x in row) for row in by_definition(closes)]
         assert spark_rows(spark, closes) == want
 
 

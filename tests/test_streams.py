@@ -15,7 +15,10 @@ COLUMNS = ["partition", "offset", "symbol", "ts", "close", "moving_average", "em
 
 
 def topic(spark):
-    """Two symbols in two partitions with a resend, a correction, a late bar, a copy and a reject."""
+    """Two symbols in two partitions with a resend, a correction, a late bar, a copy and a reject.
+
+    Made up for the test, including one truncated JSON value.
+    """
     rows = []
     closes = [100, 101, 103, 102, 98, 94, 90, 91, 89, 93, 99, 104, 110, 115, 121, 126, 125, 129]
     for i, c in enumerate(closes):

@@ -44,7 +44,7 @@ INDICATOR_VALUE_SCHEMA = _schema(
     + [(f, T.DoubleType()) for f in INDICATOR_FIELDS]
 )
 
-# The signal stage of the original design read every number as a 32-bit float.
+# Older signal stages read every number as a 32-bit float; this schema reproduces them.
 INDICATOR_VALUE_SCHEMA_FLOAT32 = _schema(
     [("timestamp", T.StringType())]
     + [(f, T.FloatType()) for f in PRICE_FIELDS]

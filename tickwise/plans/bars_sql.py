@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bar jobs, used by the tests.
+"""DuckDB statements of what the bar jobs return, used by the tests.
 
 Each statement reads the stored tables registered as views under their own
 names and states what the matching job in :mod:`tickwise.plans.bars` returns.

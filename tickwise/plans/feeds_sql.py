@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history and live-feed jobs, used by the tests."""
+"""DuckDB statements of what the history and live-feed jobs return, used by the tests."""
 
 from tickwise.plans.topics_sql import SIGNALS_DECODED_CTE
 

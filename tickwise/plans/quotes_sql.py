@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quote archive jobs, used by the tests."""
+"""DuckDB statements of what the quote archive jobs return, used by the tests."""
 
 from tickwise.plans.bars_sql import DECODED_BARS_CTE
 

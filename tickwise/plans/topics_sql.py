@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the indicator and signal topic jobs, used by the tests."""
+"""DuckDB statements of what the indicator and signal topic jobs return, used by the tests."""
 
 # Numbers must be JSON numbers (volume a JSON integer); any other JSON type
 # makes the field null and the message corrupt; unparseable text nulls all.
