@@ -25,16 +25,18 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return ops.clean_bars(_messages(spark, root))
 
 
-def _series(spark: SparkSession, root: str) -> DataFrame:
+def series_rows(spark: SparkSession, root: str) -> DataFrame:
     """The clean series, written once because the indicator layout reads it twice."""
     return materialize(_clean(spark, root))
 
 
-def _indicators(spark: SparkSession, root: str) -> DataFrame:
-    return indicators_over_series(_series(spark, root))
+def indicator_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean bar with all indicator columns, helpers included."""
+    return indicators_over_series(series_rows(spark, root))
 
 
-def _continuous(spark: SparkSession, root: str, ema: str = "two_point") -> DataFrame:
+def continuous_rows(spark: SparkSession, root: str, ema: str = "two_point") -> DataFrame:
+    """The continuous indicator stream's rows over the whole bar topic, computed in batch."""
     return continuous_batch(materialize(late_flags(_messages(spark, root))), ema=ema)
 
 
@@ -79,7 +81,7 @@ def candlestick_series(spark: SparkSession, root: str) -> DataFrame:
 
 def chronological_bars(spark: SparkSession, root: str) -> DataFrame:
     """Clean bars with their 1-based position in the symbol's series, oldest first."""
-    numbered = number_series(_series(spark, root))
+    numbered = number_series(series_rows(spark, root))
     # (symbol, position) is unique, so the range-partitioned sort splits a long
     # series evenly instead of sending it to one task.
     return numbered.select("symbol", "ts", (F.col("_pos") + 1).alias("position"), "close").orderBy(
@@ -89,57 +91,57 @@ def chronological_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def with_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Every clean bar with its 14-bar moving average, two-point EMA and RSI."""
-    return _indicators(spark, root).select(*ops.BAR_COLUMNS, "moving_average", "ema", "rsi")
+    return indicator_rows(spark, root).select(*ops.BAR_COLUMNS, "moving_average", "ema", "rsi")
 
 
 def moving_average(spark: SparkSession, root: str) -> DataFrame:
     """Mean of each clean bar's last 14 closes (nulls skipped), rounded to 4 decimals."""
-    return _indicators(spark, root).select("symbol", "ts", "close", "moving_average")
+    return indicator_rows(spark, root).select("symbol", "ts", "close", "moving_average")
 
 
 def previous_close(spark: SparkSession, root: str) -> DataFrame:
     """The previous clean bar's close per symbol; null on the first bar."""
-    return _indicators(spark, root).select("symbol", "ts", "close", "prev_close")
+    return indicator_rows(spark, root).select("symbol", "ts", "close", "prev_close")
 
 
 def ema_two_point(spark: SparkSession, root: str) -> DataFrame:
     """The blend of each close with the previous close (a = 2/15), rounded to 4 decimals."""
-    return _indicators(spark, root).select("symbol", "ts", "close", "ema")
+    return indicator_rows(spark, root).select("symbol", "ts", "close", "ema")
 
 
 def price_change(spark: SparkSession, root: str) -> DataFrame:
     """Each clean bar's close minus the previous close, unrounded."""
-    return _indicators(spark, root).select("symbol", "ts", "change")
+    return indicator_rows(spark, root).select("symbol", "ts", "change")
 
 
 def gain_loss(spark: SparkSession, root: str) -> DataFrame:
     """Each bar's price change split into a non-negative gain and loss."""
-    return _indicators(spark, root).select("symbol", "ts", "gain", "loss")
+    return indicator_rows(spark, root).select("symbol", "ts", "gain", "loss")
 
 
 def average_gain_loss(spark: SparkSession, root: str) -> DataFrame:
     """Simple 14-bar rolling means of gain and loss, unrounded."""
-    return _indicators(spark, root).select("symbol", "ts", "avg_gain", "avg_loss")
+    return indicator_rows(spark, root).select("symbol", "ts", "avg_gain", "avg_loss")
 
 
 def relative_strength(spark: SparkSession, root: str) -> DataFrame:
     """Mean gain over mean loss per bar; null when there is no loss."""
-    return _indicators(spark, root).select("symbol", "ts", "rs")
+    return indicator_rows(spark, root).select("symbol", "ts", "rs")
 
 
 def rsi(spark: SparkSession, root: str) -> DataFrame:
     """The 14-bar relative strength index per clean bar (simple means), rounded to 4 decimals."""
-    return _indicators(spark, root).select("symbol", "ts", "rsi")
+    return indicator_rows(spark, root).select("symbol", "ts", "rsi")
 
 
 def trading_signal(spark: SparkSession, root: str) -> DataFrame:
     """Every clean bar labelled buy, sell or hold."""
-    return with_signal(_indicators(spark, root)).select("symbol", "ts", "close", "ema", "rsi", "signal")
+    return with_signal(indicator_rows(spark, root)).select("symbol", "ts", "close", "ema", "rsi", "signal")
 
 
 def signals(spark: SparkSession, root: str) -> DataFrame:
     """The flagship view: which bars are buys or sells, for every symbol."""
-    return with_signal(_indicators(spark, root)).select(
+    return with_signal(indicator_rows(spark, root)).select(
         "symbol", "ts", "close", "moving_average", "ema", "rsi", "signal"
     )
 
@@ -153,21 +155,21 @@ def ema_recursive(spark: SparkSession, root: str) -> DataFrame:
 
 def ema_recursive_bounded(spark: SparkSession, root: str) -> DataFrame:
     """The recursive EMA from a bounded look-back, so long series split across tasks."""
-    return bounded_ema(_series(spark, root).select("symbol", "ts", "close", MONTH)).select(
+    return bounded_ema(series_rows(spark, root).select("symbol", "ts", "close", MONTH)).select(
         "symbol", "ts", "ema_approx"
     )
 
 
 def with_indicators_recursive(spark: SparkSession, root: str) -> DataFrame:
     """Indicator rows with the recursive EMA in place of the two-point one, and their signal."""
-    base = _indicators(spark, root).select("symbol", "ts", "close", "moving_average", "rsi")
+    base = indicator_rows(spark, root).select("symbol", "ts", "close", "moving_average", "rsi")
     walked = recursive_ema(base)
     return with_signal(walked).select("symbol", "ts", "close", "moving_average", "ema", "rsi", "signal")
 
 
 def latest_indicator_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's newest clean bar with its indicators and signal, and its bar count."""
-    rows = with_signal(_indicators(spark, root))
+    rows = with_signal(indicator_rows(spark, root))
     newest = F.max_by(F.struct("ts", "close", "moving_average", "ema", "rsi", "signal"), F.col("ts"))
     return (
         rows.groupBy("symbol")
@@ -178,7 +180,7 @@ def latest_indicator_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_signal_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and UTC day: label counts and the day's first and last close."""
-    rows = with_signal(_indicators(spark, root)).withColumn("day", F.to_date("ts"))
+    rows = with_signal(indicator_rows(spark, root)).withColumn("day", F.to_date("ts"))
     return rows.groupBy("symbol", "day").agg(
         F.count(F.when(F.col("signal") == "buy", 1)).alias("buys"),
         F.count(F.when(F.col("signal") == "sell", 1)).alias("sells"),
@@ -190,7 +192,7 @@ def daily_signal_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def signal_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Only the bars whose signal differs from the previous bar's (and each first bar)."""
-    laid = with_signal(indicators_over_series(_series(spark, root), lead_rows=1))
+    laid = with_signal(indicators_over_series(series_rows(spark, root), lead_rows=1))
     w = Window.partitionBy("symbol", MONTH).orderBy("ts")
     prev = laid.withColumn("previous_signal", F.lag("signal").over(w)).where(~F.col(COPY))
     return prev.where(
@@ -201,7 +203,7 @@ def signal_transitions(spark: SparkSession, root: str) -> DataFrame:
 def signals_by_venue(spark: SparkSession, root: str) -> DataFrame:
     """Daily label counts per listing venue and currency, for listed symbols."""
     tickers = read_table(spark, root, "tickers").select("symbol", "venue", "currency")
-    rows = with_signal(_indicators(spark, root)).select("symbol", "ts", "signal")
+    rows = with_signal(indicator_rows(spark, root)).select("symbol", "ts", "signal")
     return (
         rows.join(tickers, "symbol")
         .withColumn("day", F.to_date("ts"))
@@ -253,12 +255,12 @@ def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def continuous_indicators_batch(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the continuous indicator stream over the whole bar topic."""
-    return _continuous(spark, root)
+    return continuous_rows(spark, root)
 
 
 def late_bar_report(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and UTC arrival day: accepted bars, how many came late, and the worst lag."""
-    rows = _continuous(spark, root)
+    rows = continuous_rows(spark, root)
     lag = F.when(
         F.col("late"), F.unix_seconds(F.col("prior_max")) - F.unix_seconds(F.col("ts"))
     )
