@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.functions.messages import (
     BAR_VALUE_SCHEMA,
@@ -107,14 +108,26 @@ def keep_latest(df: DataFrame, keys: list[str], order: str = "offset") -> DataFr
 def clean_series(accepted: DataFrame, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
     """Accepted bars with one row per ``(key, time)``, the last to arrive.
 
-    Rows are hash-partitioned by ``(key, UTC month)`` rather than by key alone
-    so that one very busy symbol is spread over as many tasks as it has months;
-    a month of one symbol holds at most one bar per second. The month column
-    stays on the rows so later steps reuse this partitioning instead of
+    The choice is an aggregation, so copies and resends of one bar collapse
+    on the map side before anything is shuffled, however many there are. The
+    clean rows are then hash-partitioned by ``(key, UTC month)`` rather than by
+    key alone, so one very busy symbol is spread over as many tasks as it has
+    months; a month of one symbol holds at most one bar per second. The month
+    column stays on the rows so later steps reuse this partitioning instead of
     shuffling again.
     """
     keys = key_list(key)
-    return keep_latest(partition_by_month(accepted, keys, time), [*keys, MONTH, time], "offset")
+    # Fixed-width columns keep the aggregation hash-based; text payloads such
+    # as the raw time text are not carried.
+    carried = [
+        f.name for f in accepted.schema.fields
+        if f.name not in (*keys, time, "offset") and not isinstance(f.dataType, (T.StringType, T.BinaryType))
+    ]
+    latest = accepted.groupBy(*keys, time).agg(
+        F.max("offset").alias("offset"),
+        *[F.max_by(c, "offset").alias(c) for c in carried],
+    )
+    return partition_by_month(latest, keys, time)
 
 
 def clean_bars(messages: DataFrame) -> DataFrame:

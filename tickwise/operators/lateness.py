@@ -7,7 +7,8 @@ arrive hours behind all fall here. Late bars leave the series alone; the rest,
 in offset order, have strictly increasing times and form the series on which
 the indicators run.
 
-The running maximum of earlier bar times is computed in two levels so a busy
+Copies of one message are dropped with a map-side aggregation first. The
+running maximum of earlier bar times is computed in two levels so a busy
 symbol does not collapse into one task: per block of ``block_offsets`` offsets
 (a symbol's offsets rise within its one topic partition), then a running
 maximum over the small table of block maxima, joined back.
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.bars import MESSAGE_ID, accepted_bars, keep_latest
+from tickwise.operators.bars import MESSAGE_ID, accepted_bars
 from tickwise.operators.indicators import PERIOD, indicators_over_series
 from tickwise.operators.recursive import ema_recursive
 from tickwise.operators.series import number_series, partition_by_month
@@ -48,8 +49,12 @@ def flag_late(
 ) -> DataFrame:
     """Distinct accepted messages with ``prior_max`` (greatest earlier bar time of
     the key, null for its first message) and ``late``."""
-    staged = accepted.withColumn(BLOCK, F.floor(F.col(order) / block_offsets)).repartition(key, BLOCK)
-    distinct = keep_latest(staged, [key, BLOCK, *MESSAGE_ID], order)
+    # Copies of one message collapse on the map side before the shuffle.
+    distinct = (
+        accepted.dropDuplicates(MESSAGE_ID)
+        .withColumn(BLOCK, F.floor(F.col(order) / block_offsets))
+        .repartition(key, BLOCK)
+    )
     block_max = distinct.groupBy(key, BLOCK).agg(F.max(time).alias("_bmax"))
     earlier_blocks = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select(key, BLOCK, F.max("_bmax").over(earlier_blocks).alias("_before"))
