@@ -25,8 +25,8 @@ from tickwise.operators import bars as bar_ops
 from tickwise.operators import feeds as feed_ops
 from tickwise.operators import quotes as quote_ops
 from tickwise.operators import topics as topic_ops
-from tickwise.session import materialize
 from tickwise.operators.indicators import indicators_over_series, with_signal
+from tickwise.session import materialize
 from tickwise.streaming.state import (
     OUTPUT_SCHEMA,
     RELEASE_OUTPUT_SCHEMA,
@@ -69,7 +69,11 @@ def continuous_indicators(messages: DataFrame, n: int = 14, ema: str = "two_poin
 
 def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], root: str):
     """A ``foreachBatch`` handler writing each named output of a micro-batch to
-    ``<root>/<name>/_epoch=<id>``, replacing that folder on replay."""
+    ``<root>/<name>/_epoch=<id>``, replacing that folder on replay.
+
+    An empty output still leaves a file with its schema, so the whole output
+    can always be read back.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
@@ -122,9 +126,9 @@ def start_analyzer(messages: DataFrame, out: str, checkpoints: str, n: int = 14,
     Two queries share the source: one writes rejected messages with their
     reason and raw value to ``<out>/rejected``; the other keeps the per-symbol
     windows and, for every micro-batch, writes the indicator topic messages
-    (``<out>/indicator_topic``), the history (``<out>/history``, partitioned by
-    ``batch_id`` and micro-batch) and late bars with reason ``late``
-    (``<out>/late``).
+    (``<out>/indicator_topic``), the history rows with their ``batch_id``
+    (``<out>/history``) and late bars with reason ``late`` (``<out>/late``),
+    each in one folder per micro-batch that a replay overwrites.
     """
     q_rejected = start_file_sink(rejected_messages(messages), f"{out}/rejected", f"{checkpoints}/rejected", trigger)
     rows = continuous_indicators(messages, n, ema)
