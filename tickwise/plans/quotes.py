@@ -64,30 +64,34 @@ def run_ingest(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     (entries of chosen responses left out, with a reason). Every output is
     overwritten, so running again over the same archive gives the same tables.
     """
-    classified = _classified(spark, root)
-    entries = ops.ingest_entries(classified)
-    paths = {name: f"{out}/{name}" for name in ("bars", "rejected_payloads", "rejected_entries")}
-    (
-        entries.where(F.col("reason").isNull())
-        .select(*ops.ARCHIVE_BAR_COLUMNS, "month")
-        .repartition("month")
-        .write.mode("overwrite")
-        .partitionBy("month")
-        .parquet(paths["bars"])
-    )
-    (
-        classified.where(F.col("outcome") != "ok")
-        .select("request_id", "symbol", "month", "interval", "status", "outcome", "body", "fetched_at")
-        .write.mode("overwrite")
-        .parquet(paths["rejected_payloads"])
-    )
-    (
-        entries.where(F.col("reason").isNotNull())
-        .select("request_id", "symbol", "month", "interval", "entry_time",
-                "open_text", "high_text", "low_text", "close_text", "volume_text", "reason")
-        .write.mode("overwrite")
-        .parquet(paths["rejected_entries"])
-    )
+    # The three outputs share one parse of the bodies, kept for this job only.
+    classified = _classified(spark, root).persist()
+    try:
+        entries = ops.ingest_entries(classified)
+        paths = {name: f"{out}/{name}" for name in ("bars", "rejected_payloads", "rejected_entries")}
+        (
+            entries.where(F.col("reason").isNull())
+            .select(*ops.ARCHIVE_BAR_COLUMNS, "month")
+            .repartition("month", "symbol")
+            .write.mode("overwrite")
+            .partitionBy("month")
+            .parquet(paths["bars"])
+        )
+        (
+            classified.where(F.col("outcome") != "ok")
+            .select("request_id", "symbol", "month", "interval", "status", "outcome", "body", "fetched_at")
+            .write.mode("overwrite")
+            .parquet(paths["rejected_payloads"])
+        )
+        (
+            entries.where(F.col("reason").isNotNull())
+            .select("request_id", "symbol", "month", "interval", "entry_time",
+                    "open_text", "high_text", "low_text", "close_text", "volume_text", "reason")
+            .write.mode("overwrite")
+            .parquet(paths["rejected_entries"])
+        )
+    finally:
+        classified.unpersist()
     return paths
 
 
