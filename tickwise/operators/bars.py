@@ -7,7 +7,7 @@ twice; such rows are exact copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,12 +99,6 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull())
 
 
-def keep_latest(df: DataFrame, keys: list[str], order: str = "offset") -> DataFrame:
-    """One row per ``keys``: the one with the greatest ``order``."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def clean_series(accepted: DataFrame, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
     """Accepted bars with one row per ``(key, time)``, the last to arrive.
 
