@@ -22,7 +22,7 @@ from tickwise.functions.messages import (
 )
 from tickwise.functions.numbers import is_finite
 from tickwise.functions.times import parse_bar_time
-from tickwise.operators.series import MONTH, key_list, partition_by_month
+from tickwise.operators.series import key_list, partition_by_month
 
 MESSAGE_ID = ["partition", "offset"]
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume"]
