@@ -203,3 +203,27 @@ def test_two_stage_chain_labels_every_analyzed_bar(spark, scratch):
     got = jobs.read_output(spark, f"{scratch}/topics", "signal_topic")
     want = with_signal(continuous_batch(late_flags(msgs)).where(~F.col("late")))
     assert sorted((r.offset, r.signal) for r in got.collect()) == sorted((r.offset, r.signal) for r in want.collect())
+
+
+def test_two_level_lateness_matches_brute_force(spark):
+    import random
+    from datetime import timedelta
+
+    from tests.helpers import T0, bar_value, messages
+
+    rng = random.Random(41)
+    times, rows = {}, []
+    for symbol, partition in [("A.XX", 0), ("B.XX", 1)]:
+        for offset in range(120):
+            ts = T0 + timedelta(hours=rng.randrange(0, 60))
+            times[(partition, offset)] = (symbol, ts)
+            rows.append((symbol, bar_value(ts, 10.0), partition, offset, T0))
+    rows += rows[:7]  # stored twice
+    flagged = late_flags(messages(spark, rows), block_offsets=5)
+    got = {(r.partition, r.offset): (r.late, r.prior_max) for r in flagged.collect()}
+    assert len(got) == 240
+    latest = {}
+    for (partition, offset), (symbol, ts) in sorted(times.items()):
+        prior = latest.get(symbol)
+        assert got[(partition, offset)] == (prior is not None and ts <= prior, prior)
+        latest[symbol] = ts if prior is None else max(prior, ts)
