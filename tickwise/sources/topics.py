@@ -21,8 +21,14 @@ def read_topic_stream(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Subscribe to ``topic``; offsets are tracked by the consuming query's checkpoint."""
+    """Subscribe to ``topic``; offsets are tracked by the consuming query's checkpoint.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch; ``min_partitions``
+    splits the offset ranges of a topic with few partitions over more tasks,
+    so message decoding uses every core.
+    """
     configure(spark)
     reader = (
         spark.readStream.format("kafka")
@@ -33,6 +39,8 @@ def read_topic_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     return reader.load()
 
 
