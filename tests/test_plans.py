@@ -21,3 +21,13 @@ def test_with_indicators_plan(spark, data_dir):
     # Bulk rows keep the clean series' (symbol, month) partitioning; only the
     # look-back copies are shuffled to join them.
     assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, _month#\d+", plan)) == 1
+
+
+def test_small_scans_are_spread_and_large_ones_left_alone(spark):
+    from tickwise.sources.tables import spread_for_parsing
+
+    slots = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    assert spread_for_parsing(small).rdd.getNumPartitions() == slots
+    large = spark.range(100).repartition(slots + 3)
+    assert spread_for_parsing(large) is large
