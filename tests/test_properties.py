@@ -81,3 +81,21 @@ def test_later_bars_never_change_earlier_rows(spark):
     rng = random.Random(29)
     closes = [round(rng.uniform(10, 20), 2) for _ in range(50)]
     assert spark_rows(spark, closes)[:30] == spark_rows(spark, closes[:30])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(100, 20000).map(lambda c: c / 100)), max_size=14), closes_strategy)
+def test_vectorised_window_matches_one_bar_at_a_time(history, closes):
+    import numpy as np
+
+    from tickwise.streaming.state import window_values
+
+    ma, prev, gains, losses = window_values(history, np.array([np.nan if c is None else c for c in closes]), N)
+    state = list(history)
+    for i, c in enumerate(closes):
+        m, g, lo = series_step(state, c, N)
+        p = state[-1] if state else None
+        assert (m is None and np.isnan(ma[i])) or m == ma[i]
+        assert (p is None and np.isnan(prev[i])) or p == prev[i]
+        assert (g, lo) == (gains[i], losses[i])
+        state = (state + [c])[-N:]
