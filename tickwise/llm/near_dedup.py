@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.components import components
 from tickwise.llm.shingles import mix, shingle_sets
-from tickwise.llm.texts import cut_lineage, session_for_text, stored
+from tickwise.llm.texts import content_key, cut_lineage, session_for_text, stored
 
 POSITIONS = 64
 ALIKE = 31
@@ -41,7 +41,7 @@ _SEEDS = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, trees: int = 20) -> DataFrame:
-    """One row per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept``.
+    """One row per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept, first, own``.
 
     Two documents are linked if the Jaccard similarity of their sets of five-word
     shingles is at least ``threshold``. ``component_id`` is the smallest id reachable over
@@ -50,12 +50,14 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, trees: int =
     Null, empty and blank texts have no shingles and no link: each is its own
     component. Repeated rows share a component, whatever their ids. Rows with a null
     id take part; their id is never the smallest, and they are not kept unless
-    the whole component has none. Other columns are ignored.
+    the whole component has none. ``first`` marks one row of each component, even where
+    rows share the smallest id; ``own`` is the ``content_key`` of id and text. Other columns
+    are ignored.
     """
     percent = round(100 * threshold)
     session_for_text(docs.sparkSession)
     sets = stored(
-        docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
             _sketches, "row long, doc_id long, text string, n_shingles long, digest binary, sketch binary"
         ),
         "shingle-sets",
@@ -63,7 +65,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, trees: int =
     found = sets.where("n_shingles > 0")
     classes = found.groupBy("digest").agg(F.min("row").alias("class"))
     members = cut_lineage(found.select("row", "doc_id", "digest").join(classes, "digest").select("row", "doc_id", "class"))
-    kinds = members.groupBy("class").agg(F.min("doc_id").alias("smallest"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    kinds = members.groupBy("class").agg(F.min(order).alias("least"))
     distinct = kinds.select("class").join(sets.select(F.col("row").alias("class"), "sketch", "n_shingles", "text"), "class")
 
     groups = components(_candidates(distinct.select("class", "sketch"), threshold, trees))
@@ -71,16 +74,31 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, trees: int =
     roots = components(links).select(F.col("node").alias("class"), "root")
 
     placed = kinds.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
-    smallest = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    named = members.join(placed.select("class", "root"), "class").join(smallest, "root").select("row", "component_id")
+    least = placed.groupBy("root").agg(F.min("least").alias("least"))
+    named = members.join(placed.select("class", "root"), "class").join(least, "root")
+    named = named.select("row", F.col("least.doc_id").alias("component_id"), (F.col("row") == F.col("least.row")).alias("first"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
-        sets.select("row", "doc_id", "n_shingles")
+        sets.select("row", "doc_id", "n_shingles", content_key("doc_id", "text").alias("own"))
         .join(named, "row", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+        .withColumn("component_id", component)
+        .select(
+            "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+            F.coalesce("first", F.lit(True)).alias("first"), "own",
+        )
     )
 
 
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id.
+
+    Texts without words are kept, except repeated rows of the same id and text.
+    """
+    first = near_duplicate_groups(docs, threshold).where("first").select(F.col("own").alias("own key")).distinct()
+    keyed = docs.withColumn("own key", content_key(F.col("doc_id").cast("long"), "text"))
+    return keyed.join(first, "own key", "left_semi").dropDuplicates(["own key"]).select(*docs.columns)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = shingle_sets(batch.column("text").to_pylist())

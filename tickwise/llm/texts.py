@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,42 @@ def word_count(column: Column) -> Column:
     return F.regexp_count(column, F.lit(WORD)).cast("long")
 
 
+def content_key(*columns: str | Column) -> Column:
+    """A 128-bit hash of a row's content, to find the row again in another table."""
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` or its lambdas refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, fold: Callable[[Column], Column]) -> Column:
+    """``fold`` of each beginning of an array: its first element, its first two, and so on.
+
+    ``fold`` must combine: the fold of two parts' folds is the fold of the whole. Blocks
+    of 256 keep the work near-linear for long arrays.
+    """
+    block = 256
+
+    def of(v: Column) -> Column:
+        count = F.ceil(F.size(v) / block).cast("int")
+        blocks = F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda b: fold(F.slice(v, (b - 1) * block + 1, F.lit(block)))))
+        return bound(
+            blocks,
+            lambda done: F.transform(
+                v,
+                lambda _, i: fold(F.concat(F.slice(done, F.lit(1), F.floor(i / block).cast("int")), F.slice(v, i - i % block + 1, i % block + 1))),
+            ),
+        )
+
+    return bound(values, of)
+
+
+def total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda a, b: a + b)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
