@@ -281,7 +281,9 @@ def _shrink(large: DataFrame, rows: DataFrame, percent: int, turn: int) -> tuple
     part = F.pmod(F.xxhash64("class"), F.col("parts"))
     texts = rows.select("class", "text")
     members = large.select("grp", "class", part.alias("part")).join(texts, "class")
-    pivots = large.where(draw == 0).join(texts, "class").select("grp", "class", "text", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    pivots = large.where(draw == 0).join(texts, "class").select("grp", "class", "text", parts)
+    pivots = pivots.select(*(F.col(c).alias(c) for c in pivots.columns))  # columns of its own, for the cogroup
     seen = cut_lineage(
         members.groupBy("grp", "part")
         .cogroup(pivots.groupBy("grp", "part"))
