@@ -39,13 +39,16 @@ def n_grams(word: str, n: int) -> list[str]:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: Counter = Counter()
+        words: Counter = Counter()
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
             for word, times in Counter(letters_of(text)).items():
-                counts[lang, 0, word] += times
-                for n in range(1, LONGEST + 1):
-                    for gram in n_grams(word, n):
-                        counts[lang, n, gram] += times
+                words[lang, word] += times
+        counts: Counter = Counter()
+        for (lang, word), times in words.items():
+            counts[lang, 0, word] += times
+            for n in range(1, LONGEST + 1):
+                for gram in n_grams(word, n):
+                    counts[lang, n, gram] += times
         rows = list(zip(*((*key, times) for key, times in counts.items()), strict=True)) or [[]] * 4
         kinds = (pa.string(), pa.int32(), pa.string(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows, kinds, strict=True)], ["lang", "size", "term", "times"])
