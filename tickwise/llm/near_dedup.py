@@ -9,7 +9,7 @@
    exhaustively by sketch; large nodes branch again, or count as one group when their
    members are alike.
 3. Sketches only propose groups. Inside each, the full shingle sets are compared.
-   A group too large for one task is worked off by pivots, see ``_shrink``.
+   A group too large for one task is worked off by pivots, see ``_shrink`` and ``_apart``.
 
 Recall: two sets at the threshold share a leaf of one tree with probability 0.64, 0.47
 and 0.38 after one, two and three branchings, so 20 trees miss them with probability
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import components
@@ -251,20 +251,28 @@ def _confirmed(groups: DataFrame, distinct: DataFrame, percent: int) -> DataFram
     The edges connect exactly what all such pairs within a group connect.
     """
     rows = stored(groups.join(distinct.drop("sketch"), "class"), "candidate-texts")
-    rest = rows.select("grp", "class", "n_shingles")
-    links, turn = None, 0
+    rest = rows.select("grp", "class", "n_shingles", F.lit(True).alias("apart"))
+    links, pivoted, turn = None, None, 0
     while True:
-        sizes = rest.groupBy("grp").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("words"))
+        sizes = rest.groupBy("grp").agg(F.count("*").alias("n"), F.count_if("apart").alias("open"), F.sum("n_shingles").alias("words"))
         parts = F.ceil(F.greatest(F.col("n") / GROUP_ROWS, F.col("words") / GROUP_SHINGLES))
-        sizes = cut_lineage(rest.join(sizes.withColumn("parts", parts), "grp"))
+        sizes = cut_lineage(rest.join(sizes.where("open > 0").withColumn("parts", parts), "grp"))
         small = sizes.where("parts <= 1").select("class").join(rows, "class").select("grp", "class", "text")
         new = small.repartition("grp").sortWithinPartitions("grp").mapInArrow(_linked(percent), "a long, b long")
         links = new if links is None else links.union(new)
         large = sizes.where("parts > 1")
         if large.isEmpty():
-            return links
-        pivoted, rest = _shrink(large, rows, percent, turn)
-        links, turn = links.union(pivoted), turn + 1
+            return links if pivoted is None else links.union(pivoted)
+        new, rest = _shrink(large, rows, percent, turn)
+        pivoted, turn = new if pivoted is None else pivoted.union(new), turn + 1
+        rest = _apart(rest, components(pivoted))
+
+
+def _apart(rest: DataFrame, joined: DataFrame) -> DataFrame:
+    """Mark who is not yet linked to the largest part of its group; the others need no more links among them."""
+    placed = rest.drop("apart").join(joined.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    largest = placed.groupBy("grp", "root").agg(F.count("*").alias("n")).groupBy("grp").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
+    return cut_lineage(placed.join(largest, "grp").select("grp", "class", "n_shingles", (F.col("root") != F.col("main")).alias("apart")))
 
 
 def _shrink(large: DataFrame, rows: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
@@ -274,32 +282,34 @@ def _shrink(large: DataFrame, rows: DataFrame, percent: int, turn: int) -> tuple
     outside the pivot's links can be linked with the member: Jaccard distance obeys
     the triangle inequality, so that holds if the nearest outsider is further from
     the pivot than the member's distance plus the largest distance of a link.
-    Groups of many near copies go in one turn. Members are compared in parts that
-    fit in a task.
+    Pivots come from members apart from the largest part that is linked already (see
+    ``_apart``): few in the first turn, which links most of a group of near copies, as many
+    as fit in a task in the second, and all in the third. Members and pivots meet in
+    blocks that fit in a task.
     """
-    draw = F.pmod(F.xxhash64("class", F.lit(turn)), F.least(F.greatest(F.lit(32), F.ceil(F.col("n") / 512)), F.ceil(F.col("n") / 16)))
-    part = F.pmod(F.xxhash64("class"), F.col("parts"))
+    among = F.col("parts") * 32 if turn == 0 else F.col("parts") if turn == 1 else F.lit(1)
+    drawn = F.col("apart") & (F.pmod(F.xxhash64("class", F.lit(turn)), among) == 0)
+    blocks = F.ceil(F.col("parts") * F.col("open") / F.col("n")) if turn > 1 else F.lit(1).cast("long")
     texts = rows.select("class", "text")
-    members = large.select("grp", "class", part.alias("part")).join(texts, "class")
-    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    pivots = large.where(draw == 0).join(texts, "class").select("grp", "class", "text", parts)
-    pivots = pivots.select(*(F.col(c).alias(c) for c in pivots.columns))  # columns of its own, for the cogroup
+
+    def dealt(chosen: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), other_parts - 1)).alias(other)
+        placed = chosen.select("grp", "class", F.pmod(F.xxhash64("class"), own_parts).alias(own), every).join(texts, "class")
+        return placed.select(*(F.col(c).alias(c) for c in ("grp", "part", "block", "class", "text")))  # columns of its own, for the cogroup
+
+    keys = ("grp", "part", "block")
     seen = cut_lineage(
-        members.groupBy("grp", "part")
-        .cogroup(pivots.groupBy("grp", "part"))
-        .applyInPandas(_against(percent), "grp long, class long, pivot long, distance double, linked boolean")
+        dealt(large, "part", F.col("parts"), "block", blocks)
+        .groupBy(*keys)
+        .cogroup(dealt(large.where(drawn), "block", blocks, "part", F.col("parts")).groupBy(*keys))
+        .applyInPandas(_against(percent), "grp long, class long, pivot long, distance double")
     )
-    outside = seen.where("not linked").groupBy("grp", "pivot").agg(F.min("distance").alias("nearest"))
+    linked = seen.where("class is not null")
+    outside = seen.where("class is null").groupBy("grp", "pivot").agg(F.min("distance").alias("nearest"))
     reach = F.col("distance") + (1 - percent / 100) + 1e-9
-    done = (
-        seen.where("linked")
-        .join(outside, ["grp", "pivot"], "left")
-        .where((F.col("class") == F.col("pivot")) | F.col("nearest").isNull() | (reach < F.col("nearest")))
-        .select("class")
-        .distinct()
-    )
-    links = seen.where("linked and class <> pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b"))
-    return links, large.select("grp", "class", "n_shingles").join(done, "class", "left_anti")
+    done = linked.join(outside, ["grp", "pivot"]).where((F.col("class") == F.col("pivot")) | (reach < F.col("nearest")))
+    links = linked.where("class <> pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b"))
+    return links, large.select("grp", "class", "n_shingles", "apart").join(done.select("class").distinct(), "class", "left_anti")
 
 
 def _overlaps(sets: list[np.ndarray], pivots: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -316,17 +326,19 @@ def _overlaps(sets: list[np.ndarray], pivots: list[np.ndarray]) -> Iterator[tupl
 
 
 def _against(percent: int):
+    """Rows of the members linked with each pivot, and one of the nearest other member's distance."""
+
     def run(members: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"grp": [], "class": [], "pivot": [], "distance": [], "linked": []}).astype(
-            {"grp": "int64", "class": "int64", "pivot": "int64", "linked": "bool"})]
+        ids, out = members["class"].to_numpy(), []
         if len(members) and len(pivots):
             found = _overlaps(shingle_sets(members["text"].tolist()), shingle_sets(pivots["text"].tolist()))
             for pivot, (both, union) in zip(pivots["class"], found, strict=True):
-                out.append(pd.DataFrame({
-                    "grp": members["grp"], "class": members["class"], "pivot": pivot,
-                    "distance": 1 - both / union, "linked": 100 * both >= percent * union,
-                }))
-        return pd.concat(out)
+                linked, distance = 100 * both >= percent * union, 1 - both / union
+                out.append(pd.DataFrame({"class": pd.array(ids[linked], "Int64"), "pivot": pivot, "distance": distance[linked]}))
+                out.append(pd.DataFrame({"class": pd.array([None], "Int64"), "pivot": pivot, "distance": distance[~linked].min(initial=2.0)}))
+        rows = pd.concat(out or [pd.DataFrame(columns=["class", "pivot", "distance"])])
+        grp = members["grp"].iloc[0] if len(members) else None
+        return pd.DataFrame({"grp": grp, "class": rows["class"].astype("Int64"), "pivot": rows["pivot"].astype("Int64"), "distance": rows["distance"].astype("float64")})
 
     return run
 
