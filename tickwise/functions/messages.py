@@ -69,10 +69,23 @@ def utf8(binary: Column) -> Column:
     return binary.cast("string")
 
 
+# The JSON reader takes NaN and infinities in quotes for numbers, and numbers for texts. A quoted
+# word is replaced by one that it rejects, and a text field without quotes by null with a mark.
+NUMBER_FIELDS = "|".join([*PRICE_FIELDS, "volume", *INDICATOR_FIELDS])
+QUOTED_NUMBER_WORD = rf'("(?:{NUMBER_FIELDS})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
+UNQUOTED_TEXT = r'("(?:timestamp|signal)"\s*:\s*)(?:-?[0-9][0-9.eE+-]*|true|false)(?=\s*[,}])'
+WRONG_TYPE = "wrong type"
+
+
 def parse_value(value: Column, schema: T.StructType) -> Column:
-    """Parse a binary or string JSON message value with a fixed schema."""
-    text = value.cast("string")
-    return F.from_json(text, schema, JSON_OPTIONS)
+    """Parse a binary or string JSON message value with a fixed schema.
+
+    A field of the wrong JSON type is null and marks the record corrupt.
+    """
+    text = F.regexp_replace(value.cast("string"), QUOTED_NUMBER_WORD, f'$1"{WRONG_TYPE}"')
+    parsed = F.from_json(F.regexp_replace(text, UNQUOTED_TEXT, "$1null"), schema, JSON_OPTIONS)
+    spoiled = F.when(parsed[CORRUPT_FIELD].isNull() & text.rlike(UNQUOTED_TEXT), text).otherwise(parsed[CORRUPT_FIELD])
+    return F.when(parsed.isNotNull(), parsed.withField(CORRUPT_FIELD, spoiled))
 
 
 def parse_once(value: Column, schema: T.StructType, name: str = "_v") -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits, optional fraction. No blanks, no
 # thousands separators, no exponent, no words such as n/a.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A volume: digits only.
-PLAIN_DIGITS = r"^[0-9]+$"
+PLAIN_DIGITS = r"^[0-9]+\z"
 
 INDICATOR_SCALE = 4
 
