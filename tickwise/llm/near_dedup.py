@@ -252,8 +252,8 @@ def _confirmed(groups: DataFrame, distinct: DataFrame, percent: int) -> DataFram
     """
     rows = stored(groups.join(distinct.drop("sketch"), "class"), "candidate-texts")
     rest = rows.select("grp", "class", "n_shingles", F.lit(True).alias("apart"))
-    links, pivoted, turn = None, None, 0
-    while True:
+    links = None
+    for last in (False, True):
         sizes = rest.groupBy("grp").agg(F.count("*").alias("n"), F.count_if("apart").alias("open"), F.sum("n_shingles").alias("words"))
         parts = F.ceil(F.greatest(F.col("n") / GROUP_ROWS, F.col("words") / GROUP_SHINGLES))
         sizes = cut_lineage(rest.join(sizes.where("open > 0").withColumn("parts", parts), "grp"))
@@ -262,10 +262,11 @@ def _confirmed(groups: DataFrame, distinct: DataFrame, percent: int) -> DataFram
         links = new if links is None else links.union(new)
         large = sizes.where("parts > 1")
         if large.isEmpty():
-            return links if pivoted is None else links.union(pivoted)
-        new, rest = _shrink(large, rows, percent, turn)
-        pivoted, turn = new if pivoted is None else pivoted.union(new), turn + 1
-        rest = _apart(rest, components(pivoted))
+            break
+        new, rest = _shrink(large, rows, percent, last)
+        links = links.union(new)
+        rest = rest if last else _apart(rest, components(new))
+    return links
 
 
 def _apart(rest: DataFrame, joined: DataFrame) -> DataFrame:
@@ -275,7 +276,7 @@ def _apart(rest: DataFrame, joined: DataFrame) -> DataFrame:
     return cut_lineage(placed.join(largest, "grp").select("grp", "class", "n_shingles", (F.col("root") != F.col("main")).alias("apart")))
 
 
-def _shrink(large: DataFrame, rows: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
+def _shrink(large: DataFrame, rows: DataFrame, percent: int, last: bool) -> tuple[DataFrame, DataFrame]:
     """Compare every member of the large groups with a few pivots; drop who is done.
 
     A pivot is done afterwards. So is a member linked with a pivot, if nothing
@@ -283,13 +284,12 @@ def _shrink(large: DataFrame, rows: DataFrame, percent: int, turn: int) -> tuple
     the triangle inequality, so that holds if the nearest outsider is further from
     the pivot than the member's distance plus the largest distance of a link.
     Pivots come from members apart from the largest part that is linked already (see
-    ``_apart``): few in the first turn, which links most of a group of near copies, as many
-    as fit in a task in the second, and all in the third. Members and pivots meet in
-    blocks that fit in a task.
+    ``_apart``): few in the first turn, which links most of a group of near copies, and all
+    in the last. Members and pivots meet in blocks that fit in a task.
     """
-    among = F.col("parts") * 32 if turn == 0 else F.col("parts") if turn == 1 else F.lit(1)
-    drawn = F.col("apart") & (F.pmod(F.xxhash64("class", F.lit(turn)), among) == 0)
-    blocks = F.ceil(F.col("parts") * F.col("open") / F.col("n")) if turn > 1 else F.lit(1).cast("long")
+    among = F.lit(1) if last else F.col("parts") * 8
+    drawn = F.col("apart") & (F.pmod(F.xxhash64(F.lit(1), "class"), among) == 0)
+    blocks = F.ceil(F.col("parts") * F.col("open") / F.col("n")) if last else F.lit(1).cast("long")
     texts = rows.select("class", "text")
 
     def dealt(chosen: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> DataFrame:
