@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickwise.operators.lateness import continuous_batch, late_flags
 from tickwise.plans.streams import append_history, read_history
 from tickwise.streaming import jobs
+from tickwise.streaming.state import take_unseen
 from tests.helpers import T0, bar_value, messages
 
 COLUMNS = ["partition", "offset", "symbol", "ts", "close", "moving_average", "ema", "rsi", "late"]
@@ -68,6 +69,20 @@ def test_stream_equals_batch_for_split_input(spark, scratch, ema):
     assert late == {18, 19, 21}
 
 
+def test_files_out_of_offset_order_lose_no_message(spark, scratch):
+    """Odd offsets come first, then even ones, then some messages once more."""
+    msgs, folder = topic(spark), f"{scratch}/topic"
+    for part in (msgs.where("offset % 2 = 1"), msgs.where("offset % 2 = 0"), msgs.where("offset in (3, 4, 20)")):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)
+    run_stream(spark, folder, f"{scratch}/out", f"{scratch}/ck")
+    rows = jobs.one_row_per_message(spark.read.parquet(f"{scratch}/out")).collect()
+    want = {(r.partition, r.offset) for r in continuous_batch(late_flags(msgs)).collect()}
+    assert sorted((r.partition, r.offset) for r in rows) == sorted(want)
+    assert all(r.late and r.moving_average is None for r in rows if r.behind)
+    assert {r.offset for r in rows if not r.behind and r.partition == 0} >= {1, 3, 5, 7, 20 + 1}
+
+
 def test_stream_resumes_from_checkpoint(spark, scratch):
     msgs = topic(spark)
     folder = f"{scratch}/topic"
@@ -171,6 +186,16 @@ def test_threshold_release_stream_equals_batch(spark, scratch):
     assert got == want
 
 
+def test_release_positions_out_of_order():
+    """Every position counts once, in whatever order and however often it comes."""
+    unseen, found = [0, 2**63 - 1], []
+    for positions in ([5, 6, 9], [0, 5, 7], [1, 2, 3, 4, 8, 9, 10], [0, 10, 12], [11, 12]):
+        new, unseen = take_unseen(unseen, positions)
+        found += [p for p, n in zip(positions, new, strict=True) if n]
+    assert sorted(found) == list(range(13)) and len(found) == 13
+    assert unseen == [13, 2**63 - 1]
+
+
 def test_batch_scoped_stream_equals_daily_batches(spark, scratch):
     from tickwise.operators import bars as bar_ops
     from tickwise.operators.indicators import indicators_over_series, with_signal

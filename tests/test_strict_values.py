@@ -32,6 +32,14 @@ def test_numeric_signal_is_null(spark):
     assert [(r.signal, r.rsi, r.ema, r.corrupt) for r in rows] == [(None, None, 2.0, True), ("buy", None, None, False)]
 
 
+def test_text_after_the_object_is_corrupt(spark):
+    """Made-up messages; braces and quotes inside strings end nothing."""
+    whole = [b'{"signal": "buy"}', b' {"signal": "buy", "more": {"a": "} x"}} \n', b'{"more": "\\"} {", "signal": "buy"}']
+    spoiled = [b'{"signal": "buy"} xyz', b'{"signal": "buy"},{"signal": "buy"}', b'{"signal": "buy"}}', b'{"more": {}, "signal": "buy"} {}']
+    rows = decoded(spark, decode_signals, *whole, *spoiled)
+    assert [(r.signal, r.corrupt) for r in rows] == [("buy", False)] * 3 + [(None, True)] * 4
+
+
 def test_numbers_end_where_the_text_ends(spark):
     row = spark.createDataFrame([("12\n", "12")], "a string, b string").select(
         strict_double(F.col("a")), strict_long(F.col("a")), strict_double(F.col("b")), strict_long(F.col("b"))

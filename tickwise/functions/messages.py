@@ -77,12 +77,28 @@ UNQUOTED_TEXT = r'("(?:timestamp|signal)"\s*:\s*)(?:-?[0-9][0-9.eE+-]*|true|fals
 WRONG_TYPE = "wrong type"
 
 
+def _text_after_object(depth: int = 4) -> str:
+    """A pattern for a JSON object, nested up to ``depth`` deep, with more text after its end."""
+    piece = r'[^"{}]++|"(?:[^"\\]++|\\.)*+"'
+    inside = f"(?:{piece})*+"
+    for _ in range(depth):
+        inside = rf"(?:{piece}|\{{{inside}\}})*+"
+    return rf"(?s)^\s*\{{{inside}\}}\s*\S"
+
+
+# The JSON reader stops at the end of the first object, whatever follows it.
+TEXT_AFTER_OBJECT = _text_after_object()
+
+
 def parse_value(value: Column, schema: T.StructType) -> Column:
     """Parse a binary or string JSON message value with a fixed schema.
 
-    A field of the wrong JSON type is null and marks the record corrupt.
+    A field of the wrong JSON type is null and marks the record corrupt. So are all
+    fields if more text follows the object.
     """
-    text = F.regexp_replace(value.cast("string"), QUOTED_NUMBER_WORD, f'$1"{WRONG_TYPE}"')
+    text = value.cast("string")
+    text = F.when(text.rlike(TEXT_AFTER_OBJECT), "{").otherwise(text)
+    text = F.regexp_replace(text, QUOTED_NUMBER_WORD, f'$1"{WRONG_TYPE}"')
     parsed = F.from_json(F.regexp_replace(text, UNQUOTED_TEXT, "$1null"), schema, JSON_OPTIONS)
     spoiled = F.when(parsed[CORRUPT_FIELD].isNull() & text.rlike(UNQUOTED_TEXT), text).otherwise(parsed[CORRUPT_FIELD])
     return F.when(parsed.isNotNull(), parsed.withField(CORRUPT_FIELD, spoiled))

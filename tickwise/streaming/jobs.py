@@ -46,8 +46,11 @@ def _timestamp_from_us(c):
 def continuous_indicators(messages: DataFrame, n: int = 14, ema: str = "two_point") -> DataFrame:
     """Indicators over a bar-message stream with each symbol's window kept in state.
 
-    One output row per distinct accepted message, with ``late``, ``seq`` (place
-    in the symbol's series, null when late) and rounded indicators.
+    One output row per accepted message, with ``late``, ``seq`` (place in the
+    symbol's series, null when late) and rounded indicators. A message that comes
+    in a later micro-batch than higher offsets of its symbol is late and marked
+    ``behind``. So is a copy of an earlier message: read the stored output through
+    ``one_row_per_message``.
     """
     accepted = bar_ops.with_reason(bar_ops.decode_bars(messages)).where(F.col("reason").isNull())
     keyed = accepted.withColumn("_ts_us", F.unix_micros(F.col("ts")))
@@ -67,6 +70,18 @@ def continuous_indicators(messages: DataFrame, n: int = 14, ema: str = "two_poin
     )
 
 
+def one_row_per_message(rows: DataFrame) -> DataFrame:
+    """Stored analyzer rows without those of repeated messages; every message keeps one row.
+
+    Only messages marked ``behind`` can repeat others. They are few as a rule, so their
+    ids are the small side of both joins.
+    """
+    on_time, behind = rows.where(~F.col("behind")), rows.where("behind").dropDuplicates(bar_ops.MESSAGE_ID)
+    ids = behind.select(*bar_ops.MESSAGE_ID)
+    repeated = on_time.select(*bar_ops.MESSAGE_ID).join(ids, bar_ops.MESSAGE_ID, "left_semi")
+    return on_time.unionByName(behind.join(repeated, bar_ops.MESSAGE_ID, "left_anti"))
+
+
 def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], root: str):
     """A ``foreachBatch`` handler writing each named output of a micro-batch to
     ``<root>/<name>/_epoch=<id>``, replacing that folder on replay.
@@ -127,15 +142,17 @@ def start_analyzer(messages: DataFrame, out: str, checkpoints: str, n: int = 14,
     reason and raw value to ``<out>/rejected``; the other keeps the per-symbol
     windows and, for every micro-batch, writes the indicator topic messages
     (``<out>/indicator_topic``), the history rows with their ``batch_id``
-    (``<out>/history``) and late bars with reason ``late`` (``<out>/late``),
-    each in one folder per micro-batch that a replay overwrites.
+    (``<out>/history``) and late bars (``<out>/late``), each in one folder per
+    micro-batch that a replay overwrites. The reason of a late bar is ``late``, or
+    ``behind`` if higher offsets of its symbol were handled in an earlier micro-batch.
     """
     q_rejected = start_file_sink(rejected_messages(messages), f"{out}/rejected", f"{checkpoints}/rejected", trigger)
     rows = continuous_indicators(messages, n, ema)
 
     def late_rows(df: DataFrame) -> DataFrame:
         return df.where(F.col("late")).select(
-            "partition", "offset", "symbol", "ts", "broker_ts", F.lit("late").alias("reason")
+            "partition", "offset", "symbol", "ts", "broker_ts",
+            F.when(F.col("behind"), "behind").otherwise("late").alias("reason"),
         )
 
     handler = batch_writer(
