@@ -156,9 +156,15 @@ def test_archive_ingest_keeps_newest_fetch_across_batches(spark, scratch):
     older.coalesce(1).write.mode("append").parquet(folder)
     stream = spark.readStream.schema(newer.schema).option("maxFilesPerTrigger", 1).parquet(folder)
     jobs.start_archive_ingest(stream, f"{scratch}/bars", f"{scratch}/ck").awaitTermination()
-    rows = spark.read.parquet(f"{scratch}/bars").collect()
+    rows = jobs.read_archive_bars(spark, f"{scratch}/bars").collect()
     assert [(r.request_id, r.close) for r in rows] == [(2, 1.5)]
 
+    empty = json.dumps({"Time Series (60min)": {}})
+    newest = spark.createDataFrame([(3, "Q.XX", "2024-01", "60min", 200, empty, datetime(2024, 2, 3))], schema)
+    newest.coalesce(1).write.mode("append").parquet(folder)
+    jobs.start_archive_ingest(stream, f"{scratch}/bars", f"{scratch}/ck").awaitTermination()
+    assert jobs.read_archive_bars(spark, f"{scratch}/bars").isEmpty()  # the newest response has no bars
+
 
 def test_threshold_release_stream_equals_batch(spark, scratch):
     from datetime import datetime

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +25,6 @@ from tickwise.operators import feeds as feed_ops
 from tickwise.operators import quotes as quote_ops
 from tickwise.operators import topics as topic_ops
 from tickwise.operators.indicators import indicators_over_series, with_signal
-from tickwise.session import materialize
 from tickwise.streaming.state import (
     OUTPUT_SCHEMA,
     RELEASE_OUTPUT_SCHEMA,
@@ -267,46 +265,38 @@ def start_live_topics(spark, servers: str, out: str, checkpoints: str,
     return [q_rejected, q_analyzer, q_signals]
 
 
-def upsert_chosen_bars(batch: DataFrame, table: str) -> None:
-    """Merge a micro-batch of archived responses into the month-partitioned bar table.
+REQUEST_KEY = ["symbol", "interval", "month"]
 
-    For each (symbol, interval, month) the accepted response fetched last
-    (ties: highest id) wins, whichever micro-batch it arrived in: the batch's
-    candidates are compared with the response already chosen for that month,
-    and only the months they touch are rewritten. Replaying a batch leaves the
-    table unchanged.
+
+def start_archive_ingest(payloads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Gather the bars of a stream of archived responses; read them with ``read_archive_bars``.
+
+    Each micro-batch adds its newest accepted response per symbol, interval and month:
+    the response itself to ``<table>/requests`` and its bars to ``<table>/bars``. Nothing
+    stored before is read or written again.
     """
-    spark = batch.sparkSession
-    classified = quote_ops.classify_payloads(batch)
-    candidates = quote_ops.choose_responses(classified)
-    touched = candidates.select("month").distinct()
-    try:
-        current = spark.read.parquet(table).join(touched, "month", "left_semi")
-    except AnalysisException:
-        current = None  # the first batch creates the table
-    new_bars = quote_ops.typed_entries(quote_ops.flatten_payloads(candidates)).where(F.col("reason").isNull())
-    new_bars = new_bars.select(*quote_ops.ARCHIVE_BAR_COLUMNS, "month", "fetched_at")
-    if current is not None:
-        new_bars = new_bars.unionByName(current.select(*new_bars.columns))
-    newest = Window.partitionBy("symbol", "interval", "month").orderBy(
-        F.col("fetched_at").desc(), F.col("request_id").desc()
-    )
-    chosen = new_bars.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") == 1).drop("_rank")
-    # The rewrite replaces files the merge reads, so the merged rows are
-    # written to the shared checkpoint folder first.
-    chosen = materialize(chosen)
-    (
-        chosen.repartition("month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table)
-    )
 
+    def requests(batch: DataFrame) -> DataFrame:
+        chosen = quote_ops.choose_responses(quote_ops.classify_payloads(batch))
+        return chosen.select(*REQUEST_KEY, "request_id", "fetched_at")
 
-def start_archive_ingest(payloads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep a bar table current from a stream of archived responses (see :func:`upsert_chosen_bars`)."""
-    return start_batches(payloads, lambda batch, _epoch: upsert_chosen_bars(batch, table), checkpoint, trigger)
+    def bars(batch: DataFrame) -> DataFrame:
+        entries = quote_ops.ingest_entries(quote_ops.classify_payloads(batch)).where(F.col("reason").isNull())
+        return entries.select(*quote_ops.ARCHIVE_BAR_COLUMNS, "month")
+
+    return start_batches(payloads, batch_writer({"bars": bars, "requests": requests}, table), checkpoint, trigger)
+
+
+def read_archive_bars(spark, table: str) -> DataFrame:
+    """Bars of the response fetched last (ties: highest id) per symbol, interval and month.
+
+    It counts whichever micro-batch it came in, and replaces earlier bars even if it has none.
+    """
+    newest = Window.partitionBy(*REQUEST_KEY).orderBy(*[F.col(c).desc() for c in ("fetched_at", "request_id", EPOCH)])
+    requests = read_output(spark, table, "requests").withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
+    bars, chosen = read_output(spark, table, "bars").alias("bars"), requests.alias("chosen")
+    same = [F.col(f"bars.{c}").eqNullSafe(F.col(f"chosen.{c}")) for c in (*REQUEST_KEY, "request_id", EPOCH)]
+    return bars.join(chosen, same, "left_semi").drop(EPOCH)
 
 
 def threshold_release_stream(log: DataFrame, min_rows: int = 5) -> DataFrame:
