@@ -97,3 +97,15 @@ def test_candles(spark):
     got = [(r.epoch_ms, r.direction) for r in bar_ops.candlestick_series(clean).orderBy("epoch_ms").collect()]
     base = int(T0.replace(tzinfo=__import__("datetime").timezone.utc).timestamp() * 1000)
     assert got == [(base, 1), (base + 3_600_000, -1), (base + 7_200_000, 0)]
+
+
+def test_repair_of_some_days_leaves_the_others(spark, data_dir):
+    from tickwise.plans import bars
+    from tickwise.session import fresh_dir
+
+    root, table = f"{data_dir}/sf0.001", fresh_dir(spark, "repair")
+    whole = {tuple(r) for r in bars.history_repair(spark, root, table=table).collect()}
+    some = bars.history_repair(spark, root, "2024-02-01", "2024-02-29", table)
+    assert {tuple(r) for r in some.collect()} == whole
+    only = bars.history_repair(spark, root, "2024-02-01", "2024-02-29").collect()
+    assert {tuple(r) for r in only} == {r for r in whole if r[1].month == 2}

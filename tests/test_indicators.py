@@ -126,3 +126,19 @@ def test_bounded_recursive_ema_within_stated_error(spark):
             assert r.ema_approx is None
         else:
             assert abs(r.ema_approx - exact[r.ts]) <= bound
+
+
+def test_recursive_ema_is_carried_over_months(spark):
+    """Months without any close, and series that begin with nulls, carry the average on."""
+    from datetime import datetime, timedelta
+
+    closes = [None if i < 3 or i % 7 == 0 or 40 <= i < 80 else 100 + i * 37 % 11 for i in range(200)]
+    rows = [("S", datetime(2024, 1, 1) + timedelta(days=i), None if c is None else float(c)) for i, c in enumerate(closes)]
+    got = ema_recursive(spark.createDataFrame(rows, "symbol string, ts timestamp, close double")).orderBy("ts").collect()
+    e = None
+    for row, c in zip(got, closes, strict=True):
+        if c is None:
+            assert row.ema is None
+            continue
+        e = c if e is None else 2 / 15 * c + 13 / 15 * e
+        assert abs(row.ema_raw - e) < 1e-9

@@ -258,3 +258,18 @@ def test_two_level_lateness_matches_brute_force(spark):
         prior = latest.get(symbol)
         assert got[(partition, offset)] == (prior is not None and ts <= prior, prior)
         latest[symbol] = ts if prior is None else max(prior, ts)
+
+
+def test_months_are_replayed_in_order(spark, data_dir):
+    """Each month is one micro-batch after a restart from the checkpoint, oldest first."""
+    from tickwise.plans import streams
+    from tickwise.session import fresh_dir
+    from tickwise.sources.tables import read_table
+
+    work = fresh_dir(spark, "order")
+    archive = read_table(spark, f"{data_dir}/sf0.01", "quote_payloads")
+    streams.run_in_order(archive, F.col("month"), work, lambda s: jobs.start_month_replay(s, f"{work}/out", f"{work}/ck"))
+    months = jobs.read_output(spark, f"{work}/out", "bars").groupBy(jobs.EPOCH).agg(F.collect_set("month").alias("m")).orderBy(jobs.EPOCH)
+    found = [r.m for r in months.collect()]
+    assert all(len(m) == 1 for m in found) and len(found) > 1
+    assert found == sorted(found)

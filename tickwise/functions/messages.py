@@ -62,6 +62,9 @@ SIGNAL_VALUE_SCHEMA = _schema(
     ]
 )
 
+# Enough to place a message or history item in time.
+TIME_SCHEMA = _schema([("timestamp", T.StringType())])
+
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 

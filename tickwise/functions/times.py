@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Layout of bar times in quote payloads and bar messages, read as UTC.
 BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Layout of times written by the indicator and signal stages.
-ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+# Layout of times written by the indicator and signal stages; the milliseconds may be missing.
+ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 
 
 def parse_bar_time(text: Column) -> Column:
@@ -17,7 +17,7 @@ def parse_bar_time(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """ISO-8601 UTC time with milliseconds and a zone (``...T09:00:00.000Z``); null if unparseable."""
+    """ISO-8601 UTC time with a zone, with or without milliseconds (``...T09:00:00.000Z``); null if unparseable."""
     return F.try_to_timestamp(text, F.lit(ISO_TIME_FORMAT))
 
 

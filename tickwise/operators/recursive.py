@@ -1,15 +1,18 @@
 """The recursive exponential moving average.
 
 ``e[t] = a * close[t] + (1 - a) * e[t-1]``, seeded with the first non-null
-close; a null close outputs null and leaves ``e`` unchanged. Each value depends
-on the whole history, so the exact form walks each series in order. It streams
-sorted partitions through Arrow batches, carrying one number per series, so its
-memory does not grow with the series.
+close; a null close outputs null and leaves ``e`` unchanged.
+
+Each value depends on the whole history, but linearly: over ``k`` closes of one month, an
+average ``e`` before the month becomes ``(1 - a) ** k * e + part``, where ``part`` is what the
+month's closes give from zero. So every symbol-month is walked on its own, the averages at
+the starts of months are carried over the small table of months, and each row adds its share.
+The walk streams sorted partitions through Arrow batches, so memory does not grow with a series.
 
 The bounded form starts every symbol-month from a look-back of ``lookback``
 earlier bars. The seed's influence decays as ``(1 - a) ** lookback`` -- below
-1e-18 of the price range for 300 bars at ``a = 2/15`` -- so months run in
-parallel and the error stays far below the 4-decimal rounding.
+1e-18 of the price range for 300 bars at ``a = 2/15`` -- so the error stays far
+below the 4-decimal rounding.
 """
 
 from __future__ import annotations
@@ -23,49 +26,82 @@ from pyspark.sql import types as T
 
 from tickwise.functions.numbers import round_indicator
 from tickwise.operators.indicators import PERIOD, smoothing
-from tickwise.operators.series import COPY, MONTH, key_list, with_lookback
+from tickwise.operators.series import COPY, MONTH, key_list, partition_by_month, with_lookback
+from tickwise.session import materialize
 
 DEFAULT_LOOKBACK = 300
 
 
-def _recursive_runner(group_cols: list[str], a: float):
+def _recursive_runner(group_cols: list[str], a: float, seeded: bool):
     b = 1 - a
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
-        e = None
+        e, weight = None, 1.0
         for pdf in batches:
             groups = list(zip(*[pdf[c].tolist() for c in group_cols]))
             closes = pdf["close"].tolist()
-            out = []
+            out, weights = [], []
             for g, c in zip(groups, closes):
                 if g != current:
                     current = g
-                    e = None
+                    e, weight = None if seeded else 0.0, 1.0
                 if c is None or c != c:
                     out.append(None)
-                    continue
-                e = c if e is None else a * c + b * e
-                out.append(e)
-            yield pdf.assign(_ema_raw=pd.Series(out, index=pdf.index, dtype="float64"))
+                else:
+                    e = c if e is None else a * c + b * e
+                    weight *= b
+                    out.append(e)
+                weights.append(weight)
+            yield pdf.assign(_ema_raw=pd.Series(out, index=pdf.index, dtype="float64"), _weight=weights)
 
     return run
 
 
-def _walk(df: DataFrame, group_cols: list[str], time: str, a: float, shuffle: bool = True) -> DataFrame:
-    schema = T.StructType(df.schema.fields + [T.StructField("_ema_raw", T.DoubleType(), True)])
-    grouped = df.repartition(*group_cols) if shuffle else df
-    ordered = grouped.sortWithinPartitions(*group_cols, time)
-    return ordered.mapInPandas(_recursive_runner(group_cols, a), schema)
+def _walk(df: DataFrame, group_cols: list[str], time: str, a: float, seeded: bool) -> DataFrame:
+    """Walk each group in time order, from its first close (``seeded``) or from zero."""
+    schema = T.StructType(df.schema.fields + [T.StructField(c, T.DoubleType(), True) for c in ("_ema_raw", "_weight")])
+    return df.sortWithinPartitions(*group_cols, time).mapInPandas(_recursive_runner(group_cols, a, seeded), schema)
+
+
+def _carried(keys: list[str]):
+    """The average at the start of each month of one series; before the first close, that close."""
+
+    def run(months: pd.DataFrame) -> pd.DataFrame:
+        months = months.sort_values(MONTH)
+        e, before = None, []
+        for first, part, weight in zip(months["_first"], months["_part"], months["_weight"], strict=True):
+            if e is None and first == first and first is not None:
+                e = first
+            before.append(e)
+            if part == part and part is not None:
+                e = part + weight * e
+        return months[[*keys, MONTH]].assign(_before=pd.Series(before, index=months.index, dtype="float64"))
+
+    return run
 
 
 def ema_recursive(
     bars: DataFrame, key: str | list[str] = "symbol", time: str = "ts", n: int = PERIOD
 ) -> DataFrame:
-    """Exact recursive EMA per key; adds ``ema_raw`` (unrounded) and ``ema`` (rounded)."""
-    walked = _walk(bars, key_list(key), time, smoothing(n))
-    return walked.withColumnRenamed("_ema_raw", "ema_raw").withColumn(
-        "ema", round_indicator(F.col("ema_raw"))
+    """Exact recursive EMA per key; adds ``ema_raw`` (unrounded) and ``ema`` (rounded).
+
+    ``bars`` partitioned by ``(key, month)``, as the clean series is, are not shuffled again.
+    """
+    keys = key_list(key)
+    laid = bars if MONTH in bars.columns else partition_by_month(bars, keys, time)
+    walked = materialize(_walk(laid, [*keys, MONTH], time, smoothing(n), seeded=False))
+    valued = F.when(F.col("_ema_raw").isNotNull(), F.col(time))
+    months = walked.groupBy(*keys, MONTH).agg(
+        F.min_by("close", valued).alias("_first"), F.max_by("_ema_raw", valued).alias("_part"), F.min("_weight").alias("_weight")
+    )
+    starts = months.select(*keys, MONTH).schema.add("_before", "double")
+    carried = months.groupBy(*keys).applyInPandas(_carried(keys), starts)
+    return (
+        walked.join(carried, [*keys, MONTH])
+        .withColumn("ema_raw", F.col("_ema_raw") + F.col("_weight") * F.col("_before"))
+        .withColumn("ema", round_indicator(F.col("ema_raw")))
+        .drop("_ema_raw", "_weight", "_before")
     )
 
 
@@ -83,5 +119,5 @@ def ema_recursive_bounded(
     bars (or from the series start, which makes early rows exact).
     """
     laid = with_lookback(bars, lookback, key, time)
-    walked = _walk(laid, [*key_list(key), MONTH], time, smoothing(n), shuffle=False)
-    return walked.where(~F.col(COPY)).drop(COPY).withColumnRenamed("_ema_raw", "ema_approx")
+    walked = _walk(laid, [*key_list(key), MONTH], time, smoothing(n), seeded=True)
+    return walked.where(~F.col(COPY)).drop(COPY, "_weight").withColumnRenamed("_ema_raw", "ema_approx")

@@ -148,7 +148,7 @@ def signals(spark: SparkSession, root: str) -> DataFrame:
 
 def ema_recursive(spark: SparkSession, root: str) -> DataFrame:
     """The recursive EMA over each symbol's whole clean series."""
-    return recursive_ema(_clean(spark, root).select("symbol", "ts", "close")).select(
+    return recursive_ema(_clean(spark, root).select("symbol", "ts", "close", MONTH)).select(
         "symbol", "ts", "close", "ema"
     )
 
@@ -162,7 +162,7 @@ def ema_recursive_bounded(spark: SparkSession, root: str) -> DataFrame:
 
 def with_indicators_recursive(spark: SparkSession, root: str) -> DataFrame:
     """Indicator rows with the recursive EMA in place of the two-point one, and their signal."""
-    base = indicator_rows(spark, root).select("symbol", "ts", "close", "moving_average", "rsi")
+    base = indicator_rows(spark, root).select("symbol", "ts", "close", "moving_average", "rsi", MONTH)
     walked = recursive_ema(base)
     return with_signal(walked).select("symbol", "ts", "close", "moving_average", "ema", "rsi", "signal")
 
@@ -289,3 +289,83 @@ def batch_scoped_indicators(spark: SparkSession, root: str) -> DataFrame:
         "symbol", "batch_day", "ts", "close", "moving_average", "ema", "rsi", "signal"
     )
 
+
+def daily_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Bars per symbol and UTC day with their 14-day indicators and signal.
+
+    A day opens with its earliest clean bar and closes with its latest. Days without bars take no place.
+    """
+    daily = (
+        _clean(spark, root)
+        .withColumn("day", F.to_date("ts"))
+        .groupBy("symbol", MONTH, "day")  # the month of a day is known, so the series is not shuffled again
+        .agg(
+            F.min_by("open", "ts").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+            F.max_by("close", "ts").alias("close"), F.sum("volume").alias("volume"),
+        )
+    )
+    rows = with_signal(indicators_over_series(materialize(daily), time="day"))
+    return rows.select("symbol", "day", "open", "high", "low", "close", "volume", "moving_average", "ema", "rsi", "signal")
+
+
+def positions(labelled: DataFrame) -> DataFrame:
+    """What following the signals would have earned: one row per position.
+
+    The first ``buy`` opens a position and the next ``sell`` closes it; signals that change nothing
+    are passed over. ``labelled`` has ``symbol, ts, close, signal`` and the month column of the
+    series. Each symbol-month is handled on its own; a small table of months tells what came before and comes after.
+    """
+    acted = materialize(labelled.where(F.col("signal") != "hold").select("symbol", MONTH, "ts", "close", "signal"))
+    bar = F.struct("ts", "close")
+    months = acted.groupBy("symbol", MONTH).agg(
+        F.max_by("signal", "ts").alias("_last"), F.min(F.when(F.col("signal") == "sell", bar)).alias("_sell")
+    )
+    by_month = Window.partitionBy("symbol").orderBy(MONTH)
+    later = by_month.rowsBetween(1, Window.unboundedFollowing)
+    around = months.select(
+        "symbol", MONTH, F.lag("_last").over(by_month).alias("_before"), F.first("_sell", ignorenulls=True).over(later).alias("_after")
+    )
+    within = Window.partitionBy("symbol", MONTH).orderBy("ts")
+    changes = (
+        acted.join(around, ["symbol", MONTH])
+        .withColumn("_previous", F.coalesce(F.lag("signal").over(within), F.col("_before")))
+        .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("signal")))
+        .withColumn("_exit", F.coalesce(F.lead(bar).over(within), F.col("_after")))
+    )
+    return changes.where(F.col("signal") == "buy").select(
+        "symbol", F.col("ts").alias("buy_ts"), F.col("close").alias("buy_close"),
+        F.col("_exit.ts").alias("sell_ts"), F.col("_exit.close").alias("sell_close"),
+        (F.try_divide(F.col("_exit.close"), F.col("close")) - 1).alias("gain"),
+    )
+
+
+def backtest_signals(spark: SparkSession, root: str) -> DataFrame:
+    """One row per position that the buy and sell signals open, with its entry, exit and gain."""
+    return positions(with_signal(indicator_rows(spark, root)))
+
+
+def history_repair(
+    spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Recompute the published indicator history from the clean bars, late bars and corrections included.
+
+    Rewrites the days from ``first_day`` to ``last_day`` (UTC, inclusive; open by default) of ``table``, a folder with
+    one partition per day, and leaves its other days alone. Returns the table: every
+    clean bar with its place in the series, its right values and those published before.
+    """
+    right = indicators_over_series(number_series(series_rows(spark, root)))
+    live = continuous_rows(spark, root).where(~F.col("late"))
+    values = ["close", "moving_average", "ema", "rsi"]
+    old = live.select("symbol", "ts", F.lit(True).alias("_live"), *[F.col(c).alias(f"old_{c}") for c in values])
+    day = F.to_date("ts")
+    if first_day:
+        right = right.where(day >= F.to_date(F.lit(first_day)))
+    if last_day:
+        right = right.where(day <= F.to_date(F.lit(last_day)))
+    repaired = right.join(old, ["symbol", "ts"], "left")
+    columns = ["symbol", "ts", "seq", *values, "published", *[f"old_{c}" for c in values]]
+    rows = repaired.withColumns({"seq": F.col("_pos"), "published": F.col("_live").isNotNull()}).select(*columns, day.alias("day"))
+    table = table or fresh_dir(spark, "repaired-history")
+    writer = rows.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("day").parquet(table)
+    return spark.read.parquet(table).select(*columns)

@@ -398,3 +398,38 @@ SELECT c."partition", c."offset", c.symbol, c.ts, c.close, c.moving_average,
   c.rsi, c.late
 FROM continuous c LEFT JOIN walk w ON w."partition" = c."partition" AND w."offset" = c."offset" AND NOT c.late
 """
+
+DAILY_INDICATORS_SQL = "WITH " + DECODED_BARS_CTE + """,
+daily AS (
+  SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS ts, first(open ORDER BY ts) AS open, max(high) AS high, min(low) AS low,
+    last(close ORDER BY ts) AS close, CAST(sum(volume) AS BIGINT) AS volume, 0 AS "partition", 0 AS "offset"
+  FROM clean GROUP BY ALL
+),
+""" + INDICATORS_CTE.replace("FROM clean", "FROM daily") + """
+SELECT symbol, ts AS day, open, high, low, close, volume, moving_average, ema, rsi,
+  CASE WHEN rsi < 30 AND close < ema THEN 'buy'
+       WHEN rsi > 70 AND close > ema THEN 'sell'
+       ELSE 'hold' END AS signal
+FROM indicators
+"""
+
+BACKTEST_SIGNALS_SQL = "WITH acted AS (SELECT * FROM (" + TRADING_SIGNAL_SQL + """) WHERE signal <> 'hold'),
+changes AS (
+  SELECT * FROM (SELECT *, lag(signal) OVER (PARTITION BY symbol ORDER BY ts) AS previous FROM acted)
+  WHERE previous IS DISTINCT FROM signal
+),
+paired AS (
+  SELECT *, lead(ts) OVER w AS sell_ts, lead(close) OVER w AS sell_close
+  FROM changes WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+)
+SELECT symbol, ts AS buy_ts, close AS buy_close, sell_ts, sell_close,
+  CASE WHEN close <> 0 THEN sell_close / close - 1 END AS gain
+FROM paired WHERE signal = 'buy'
+"""
+
+HISTORY_REPAIR_SQL = "SELECT r.symbol, r.ts, row_number() OVER (PARTITION BY r.symbol ORDER BY r.ts) - 1 AS seq," + """
+  r.close, r.moving_average, r.ema, r.rsi, p.symbol IS NOT NULL AS published,
+  p.close AS old_close, p.moving_average AS old_moving_average, p.ema AS old_ema, p.rsi AS old_rsi
+FROM (""" + WITH_INDICATORS_SQL + ") r LEFT JOIN (SELECT * FROM (" + CONTINUOUS_INDICATORS_SQL + """) WHERE NOT late) p
+  ON p.symbol = r.symbol AND p.ts = r.ts
+"""

@@ -1,6 +1,7 @@
 """DuckDB statements of what the history and live-feed jobs return, used by the tests."""
 
-from tickwise.plans.topics_sql import SIGNALS_DECODED_CTE
+from tickwise.plans.bars_sql import PARSE_EVENT_TIME_SQL, QUARANTINE_SQL
+from tickwise.plans.topics_sql import DECODE_INDICATORS_SQL, READ_SIGNAL_STREAM_SQL, SIGNALS_DECODED_CTE
 
 # Sessions of one channel that can receive anything, one row per session.
 SESSIONS_CTE = r"""
@@ -130,3 +131,33 @@ SELECT symbol, batch_id, count(DISTINCT pushed_at) AS pushes, count(*) AS items,
 FROM (SELECT *, min(pushed_at) OVER (PARTITION BY symbol, batch_id) AS first_push FROM items)
 GROUP BY symbol, batch_id
 """
+
+COMPACT_HISTORY_SQL = "WITH " + LOG_CTE + """,
+timed AS (
+  SELECT *, CASE WHEN json_valid(item) AND json_type(item, '$.timestamp') = 'VARCHAR' THEN json_extract_string(item, '$.timestamp') END AS t
+  FROM items
+),
+kept AS (
+  SELECT * FROM timed QUALIFY t IS NULL OR seq = min(seq) OVER (PARTITION BY symbol, batch_id, t)
+)
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY seq) - 1 AS seq, seq AS old_seq, batch_id, item FROM kept
+"""
+
+TRACE_BARS_SQL = "WITH bar_places AS (SELECT p.* FROM (" + PARSE_EVENT_TIME_SQL + """) p
+  JOIN (""" + QUARANTINE_SQL + """) q USING ("partition", "offset") WHERE q.reason IS NULL),
+indicator_places AS (""" + DECODE_INDICATORS_SQL + """),
+signal_places AS (""" + READ_SIGNAL_STREAM_SQL + """),
+places AS (
+  SELECT decode(m.key) AS symbol, ts, 'bar' AS place, m."timestamp" AS seen FROM bar_places JOIN bar_messages m USING ("partition", "offset")
+  UNION ALL
+  SELECT decode(m.key), ts, 'indicator', m."timestamp" FROM indicator_places JOIN indicator_messages m USING ("partition", "offset")
+  UNION ALL
+  SELECT symbol, ts, 'signal', received_at FROM signal_places
+  UNION ALL
+  SELECT symbol, timezone('UTC', try_strptime(json_extract_string(item, '$.timestamp'), '%Y-%m-%dT%H:%M:%S.%gZ')), 'history', pushed_at
+  FROM indicator_log WHERE json_valid(item)
+)
+SELECT symbol, ts, min(seen) FILTER (WHERE place = 'bar') AS bar_at, min(seen) FILTER (WHERE place = 'indicator') AS indicator_at,
+  min(seen) FILTER (WHERE place = 'history') AS history_at, min(seen) FILTER (WHERE place = 'signal') AS signal_at
+FROM places WHERE symbol IS NOT NULL AND ts IS NOT NULL GROUP BY symbol, ts
+"""

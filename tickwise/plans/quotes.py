@@ -218,3 +218,28 @@ def reconcile_archive_with_stream(spark: SparkSession, root: str) -> DataFrame:
         F.col("a_close").alias("archive_close"), F.col("b_close").alias("stream_close"),
         F.when(both, differs).alias("mismatch"),
     )
+
+
+def archive_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """The clean bar series, completed by archive bars for the hours in which the topic has no bar of the symbol.
+
+    Months requested again (``quote_backfills``) count as part of the archive: the newest accepted
+    response of both tables gives a month's bars. ``source`` tells ``stream`` from ``archive`` bars.
+    """
+    def requests(name: str, again: bool) -> DataFrame:
+        table = spread_for_parsing(read_table(spark, root, name).where(F.col("interval") == BAR_INTERVAL))
+        # Ids are unique in each table only. Of responses fetched at once, one requested again counts as newer.
+        return table.withColumn("request_id", F.struct(F.lit(again).alias("again"), "request_id"))
+
+    responses = requests(ARCHIVE, False).unionByName(requests("quote_backfills", True))
+    fields = ["open", "high", "low", "close", "volume"]
+    newest = F.max_by(F.struct(*fields), F.struct("fetched_at", "request_id"))
+    archive = (
+        ops.ingest_entries(ops.classify_payloads(responses)).where(F.col("reason").isNull())
+        .groupBy("symbol", "ts").agg(newest.alias("_bar")).select("symbol", "ts", "_bar.*")
+    )
+    hour = F.date_trunc("hour", "ts").alias("_hour")
+    stream = materialize(clean_bar_series(spread_for_parsing(read_table(spark, root, "bar_messages")))).select("symbol", "ts", *fields)
+    filled = stream.select("symbol", hour).distinct()
+    missing = archive.select("*", hour).join(filled, ["symbol", "_hour"], "left_anti").drop("_hour")
+    return stream.withColumn("source", F.lit("stream")).unionByName(missing.withColumn("source", F.lit("archive")))

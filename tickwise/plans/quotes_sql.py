@@ -194,3 +194,19 @@ SELECT coalesce(a.symbol, b.symbol) AS symbol, coalesce(a.ts, b.ts) AS ts,
 FROM (SELECT * FROM archive WHERE interval = '60min') a
 FULL OUTER JOIN clean b ON a.symbol = b.symbol AND a.ts = b.ts
 """
+
+# Both tables as one archive. Ids of months requested again are lifted above all others, so that they win ties.
+_ALL_REQUESTS = """FROM (
+    SELECT * FROM quote_payloads UNION ALL SELECT * REPLACE (request_id + 1000000000000 AS request_id) FROM quote_backfills
+  ) WHERE interval = '60min'"""
+
+ARCHIVE_GAP_FILL_SQL = "WITH " + PAYLOADS_CTE.replace("FROM quote_payloads", _ALL_REQUESTS) + "," + DECODED_BARS_CTE + """,
+newest AS (
+  SELECT v.* FROM q_kept v JOIN q_chosen c USING (request_id)
+  QUALIFY row_number() OVER (PARTITION BY v.symbol, v.ts ORDER BY v.fetched_at DESC, v.request_id DESC) = 1
+)
+SELECT symbol, ts, open, high, low, close, volume, 'stream' AS source FROM clean
+UNION ALL
+SELECT symbol, ts, open, high, low, close, volume, 'archive' FROM newest a
+WHERE NOT EXISTS (SELECT 1 FROM clean b WHERE b.symbol = a.symbol AND date_trunc('hour', b.ts) = date_trunc('hour', a.ts))
+"""

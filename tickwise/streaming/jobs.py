@@ -299,16 +299,40 @@ def read_archive_bars(spark, table: str) -> DataFrame:
     return bars.join(chosen, same, "left_semi").drop(EPOCH)
 
 
-def threshold_release_stream(log: DataFrame, min_rows: int = 5) -> DataFrame:
-    """Released history items from a stream of the indicator log (see ``release_state_function``)."""
-    items = log.select("symbol", "seq", "batch_id")
-    return items.groupBy("symbol").applyInPandasWithState(
+def released_items(log: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Released history items, with texts and release times, from a stream of the indicator log."""
+    items = log.select("symbol", "seq", "batch_id", "item", F.unix_micros("pushed_at").alias("pushed_us"))
+    released = items.groupBy("symbol").applyInPandasWithState(
         release_state_function(min_rows),
         RELEASE_OUTPUT_SCHEMA,
         RELEASE_STATE_SCHEMA,
         "append",
         GroupStateTimeout.NoTimeout,
     )
+    return released.withColumn("released_at", _timestamp_from_us(F.col("released_us"))).drop("released_us")
+
+
+def threshold_release_stream(log: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Positions of released history items and the poll that released them (see ``release_state_function``)."""
+    return released_items(log, min_rows).select("symbol", "seq", "release_batch_id")
+
+
+def start_live_feed(log: DataFrame, sessions: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                    min_rows: int = 5) -> StreamingQuery:
+    """Release a stream of history items and deliver each release to the sessions open at its time.
+
+    Items still waiting stay in state, so a restarted job neither loses nor repeats a delivery.
+    ``log`` has to come in ``batch_id`` order, a poll within one micro-batch.
+    """
+    release = ["symbol", "release_batch_id"]
+
+    def deliveries(batch: DataFrame) -> DataFrame:
+        releases = batch.select(*release, "released_at").distinct()
+        return feed_ops.deliver(releases, sessions, "released_at").join(batch.drop("released_at"), release).select(
+            "session_id", "subscriber_id", "symbol", "seq", "released_at", "item"
+        )
+
+    return start_batches(released_items(log, min_rows), batch_writer({"deliveries": deliveries}, out), checkpoint, trigger)
 
 
 def batch_scoped_rows(batch: DataFrame) -> DataFrame:
