@@ -159,7 +159,7 @@ def disclosures(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95,
     ``remove``, by the term's highest disclosure. Words of four or more letters can be terms.
     It counts only if it occurs together with the identifier, or with some identifier of the
     kind, in at least ``contexts`` differently worded texts, so copying alone reveals nothing.
-    A revealing term is marked wherever it stands in a text that holds an identifier.
+    A revealing term is marked wherever it stands, also in texts without identifiers.
 
     Null and empty texts have neither. Repeated rows are documents of their own.
     """
@@ -173,7 +173,7 @@ def disclosures(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95,
     base = stored(split.select("doc_id", "own", "found", distinct.alias("words"), F.when(holds, _wordings(F.col("words"))).alias("wordings")), "terms")
 
     revealing = _small(cut_lineage(_revealing(base, generalise, remove, contexts)))
-    hits = base.where(holds).select("own", F.explode("words").alias("term")).join(revealing, "term")
+    hits = base.select("own", F.explode("words").alias("term")).join(revealing, "term")
     hits = _small(cut_lineage(hits.groupBy("own").agg(F.map_from_entries(F.collect_set(F.struct("term", "action"))).alias("actions"))))
     placed = F.transform(matches(text, TERM), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.try_element_at("actions", F.lower(m["value"])).alias("action")))
     texts = docs.select(content_key("doc_id", text).alias("own"), "text").join(hits, "own")
