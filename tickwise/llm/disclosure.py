@@ -156,7 +156,7 @@ def disclosures(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95,
 
     Returns one row per row of ``docs``: ``doc_id``, ``own`` (a hash of id and text), ``found`` (see
     ``identifiers``) and ``terms array<struct<start, end, action>>``. The action is ``generalise`` or
-    ``remove``, by the term's highest disclosure. Words of four or more letters can be terms.
+    ``remove``, by the term's highest disclosure. Any word of letters and digits can be a term.
     It counts only if it occurs together with the identifier, or with some identifier of the
     kind, in at least ``contexts`` differently worded texts, so copying alone reveals nothing.
     A revealing term is marked wherever it stands, also in texts without identifiers.
@@ -168,7 +168,7 @@ def disclosures(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95,
     found = docs.select("doc_id", "text", content_key("doc_id", text).alias("own"), identifiers(text).alias("found"))
     holds = F.size("found") > 0
     blanks = F.array_sort(_masks(F.col("found"), lambda f: F.lit(" ")))
-    split = found.withColumn("words", F.filter(F.split(F.when(holds, replaced(text, blanks)).otherwise(text), TERM_GAP), lambda w: w.rlike(r"^\p{L}{4,}$")))
+    split = found.withColumn("words", F.filter(F.split(F.when(holds, replaced(text, blanks)).otherwise(text), TERM_GAP), lambda w: w != ""))
     distinct = F.array_distinct(F.transform(F.array_distinct("words"), F.lower))
     base = stored(split.select("doc_id", "own", "found", distinct.alias("words"), F.when(holds, _wordings(F.col("words"))).alias("wordings")), "terms")
 
