@@ -57,14 +57,23 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_languages(docs: DataFrame, sample_rows: int = 8000, terms: int = 60_000) -> LanguageModel:
     """Learn from up to ``sample_rows`` rows of ``docs(doc_id, text, lang)`` with a language.
 
-    The sample takes the smallest hashes of the ids, so reruns agree. The model keeps the
-    ``terms`` most frequent words and n-grams, which bounds what each task holds.
+    The languages share the sample equally; what small ones leave goes to the others, so that
+    none is missed. Each gives its smallest hashes of the ids, so reruns agree. The model keeps
+    the ``terms`` most frequent words and n-grams, which bounds what each task holds.
     """
-    session_for_text(docs.sparkSession)
+    spark = session_for_text(docs.sparkSession)
     known = docs.where("lang is not null").select("lang", "text", F.xxhash64("doc_id").alias("draw"))
-    draws = known.select("draw").orderBy("draw").limit(sample_rows)  # reads no text
-    limit = draws.agg(F.max("draw")).first()[0]
-    sample = known.where(F.col("draw") <= F.lit(limit)).limit(sample_rows) if limit is not None else known
+    sizes = known.groupBy("lang").count().orderBy("count", "lang").collect()
+    shares, left = [], sample_rows
+    for i, (lang, size) in enumerate(sizes):
+        quota = min(size, max(left // (len(sizes) - i), 1))
+        shares.append((lang, quota, (quota + 6 * quota**0.5 + 20) / size))  # hashes are uniform: so many surely hold the smallest
+        left -= quota
+    shares = F.broadcast(spark.createDataFrame(shares, "lang string, quota int, share double"))
+    draws = known.select("lang", "draw").join(shares, "lang").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))  # reads no text
+    smallest = F.sort_array(F.collect_set("draw"))
+    limits = draws.groupBy("lang", "quota").agg(smallest.alias("draws")).select("lang", F.element_at("draws", F.least("quota", F.size("draws"))).alias("last"))
+    sample = known.join(F.broadcast(limits), "lang").where(F.col("draw") <= F.col("last")).limit(max(sample_rows, len(sizes)))
     counted = sample.select("lang", "text").mapInArrow(_counts, "lang string, size int, term string, times long")
     summed = counted.groupBy("lang", "size", "term").agg(F.sum("times").alias("times"))
     totals = {(r["lang"], r["size"]): r["times"] for r in summed.groupBy("lang", "size").agg(F.sum("times").alias("times")).collect()}
