@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from tickwise.llm.chat import format_chats, read_turns, unescape
+from tickwise.llm.decontamination import item_passages
 from tickwise.llm.disclosure import disclosures
 from tickwise.llm.language_id import identify_language, learn_languages
 from tickwise.llm.line_quality import line_frequency_rules
 from tickwise.llm.mixing import mix_sources
 from tickwise.llm.near_dedup import near_duplicate_groups
+from tickwise.llm.periodic_runs import collapse_runs
 from tickwise.llm.quality_model import learn_quality, score_quality
 from tickwise.llm.top_k import top_k
 from tickwise.llm.url_filter import UrlRule, filter_urls
+from tickwise.llm.vector_clusters import cluster_vectors, with_inertia
 from tickwise.sources.tables import read_table
 
 URL_RULES = [
@@ -117,3 +120,33 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     terms = F.array_join(F.transform("terms", lambda t: F.concat_ws(":", F.lit("term"), t["start"], t["end"])), ",")
     both = F.concat_ws(",", F.nullif(told, F.lit("")), F.nullif(terms, F.lit("")))
     return found.select("doc_id", *(count(k) for k in ("email", "ip", "card", "phone")), F.sha2(told, 256).alias("base_sha256"), both.alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector among eight, with how close the clusters are."""
+    placed, centroids = cluster_vectors(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    return with_inertia(placed.select("vec_id", "cluster", "distance"), centroids).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in test items, and in which."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = item_passages(docs, read_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The repeating passages of every document, with digests of all of them and of the text without repetition."""
+    found = collapse_runs(docs)
+    listed = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    strongest = F.col("strongest")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), strongest["start"].alias("start"), strongest["length"].alias("length"),
+        strongest["period"].alias("period"), F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
