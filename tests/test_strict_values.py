@@ -9,7 +9,7 @@ from tickwise.functions.numbers import strict_double, strict_long
 from tickwise.operators.bars import decode_bars
 from tickwise.operators.feeds import deliveries_per_subscriber
 from tickwise.operators.quotes import classify_payloads
-from tickwise.operators.topics import decode_signals
+from tickwise.operators.topics import decode_signals, validate_indicator_records, with_alert
 
 
 def decoded(spark, decode, *values):
@@ -27,6 +27,28 @@ def test_wrong_types_are_null_and_corrupt(spark):
     assert [r.open for r in rows] == [1.5, 1.5, None]
 
 
+def test_fields_inside_extra_objects_do_not_count(spark):
+    """A made-up extra object repeats field names with values of other types, deeper than any real message."""
+    deep = b'{"timestamp": "2024-01-02 09:00:00", "close": 2, "meta": {"timestamp": 5, "open": "NaN", "a": {"b": {"c": {"d": {}}}}}}'
+    objects = b'{"timestamp": {"timestamp": "x"}, "close": 2, "volume": 1.5}'
+    first, spoiled, second = decoded(spark, decode_bars, deep, deep + b" x", objects)
+    assert (first.timestamp_text, first.close, first.corrupt) == ("2024-01-02 09:00:00", 2.0, False)
+    assert (spoiled.timestamp_text, spoiled.close, spoiled.corrupt) == (None, None, True)
+    assert (second.timestamp_text, second.close, second.volume, second.corrupt) == (None, 2.0, None, True)
+
+
+def test_lists_and_objects_are_no_texts(spark):
+    rows = decode_signals(messages(spark, [("A.XF", v, 0, i, T0) for i, v in enumerate([b'{"signal": ["buy"]}', b'{"signal": {"a": 1}}'])]))
+    assert [(r.signal, r.corrupt, r.alert[-14:]) for r in with_alert(rows).collect()] == [(None, True, "Unknown Signal")] * 2
+
+
+def test_indicator_records_need_every_field_in_its_type(spark):
+    numbers = b', "open": 1, "high": 1, "low": 1, "close": 1, "volume": 1, "moving_average": 1, "ema": 1, "rsi": 1}'
+    values = [b'{"timestamp": "x"' + numbers, b'{"timestamp": {"timestamp": "x"}' + numbers, b'{"timestamp": "x"' + numbers + b"!", b"[1]", b"{}"]
+    every = "timestamp,open,high,low,close,volume,moving_average,ema,rsi"
+    assert [r.errors for r in decoded(spark, validate_indicator_records, *values)] == [None, "timestamp", "corrupt", "corrupt", every]
+
+
 def test_numeric_signal_is_null(spark):
     rows = decoded(spark, decode_signals, b'{"signal": 5, "rsi": "NaN", "ema": 2}', b'{"signal": "buy"}')
     assert [(r.signal, r.rsi, r.ema, r.corrupt) for r in rows] == [(None, None, 2.0, True), ("buy", None, None, False)]

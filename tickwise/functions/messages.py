@@ -1,10 +1,6 @@
 """JSON codecs for the three topics: bars, indicators and signals.
 
-Decoding uses fixed schemas with Spark's permissive JSON reader. A message that
-is not a JSON object, is truncated, or holds a field of the wrong JSON type (a
-price in quotes, a fractional volume) keeps whatever fields did parse and is
-flagged ``corrupt``; a missing or JSON-null field is simply null; unknown extra
-fields are ignored. Bare ``NaN`` and ``Infinity`` parse as the IEEE values, so
+Decoding uses fixed schemas with Spark's permissive JSON reader, see ``with_parsed``. Bare ``NaN`` and ``Infinity`` parse as the IEEE values, so
 later stages must screen them.
 
 Encoding uses ``to_json`` which leaves out null fields and keeps field order.
@@ -12,7 +8,7 @@ Encoding uses ``to_json`` which leaves out null fields and keeps field order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,54 +68,60 @@ def utf8(binary: Column) -> Column:
     return binary.cast("string")
 
 
-# The JSON reader takes NaN and infinities in quotes for numbers, and numbers for texts. A quoted
-# word is replaced by one that it rejects, and a text field without quotes by null with a mark.
-NUMBER_FIELDS = "|".join([*PRICE_FIELDS, "volume", *INDICATOR_FIELDS])
-QUOTED_NUMBER_WORD = rf'("(?:{NUMBER_FIELDS})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
-UNQUOTED_TEXT = r'("(?:timestamp|signal)"\s*:\s*)(?:-?[0-9][0-9.eE+-]*|true|false)(?=\s*[,}])'
-WRONG_TYPE = "wrong type"
+def _kinds(schema: T.StructType, kept: type[T.DataType]) -> T.StructType:
+    """The fields of ``schema`` as variants, which remember the JSON type, but for those of type ``kept`` and the corrupt field."""
+    plain = [f for f in schema if f.name == CORRUPT_FIELD or isinstance(f.dataType, kept)]
+    return T.StructType([f if f in plain else T.StructField(f.name, T.VariantType()) for f in schema])
 
 
-def _text_after_object(depth: int = 4) -> str:
-    """A pattern for a JSON object, nested up to ``depth`` deep, with more text after its end."""
-    piece = r'[^"{}]++|"(?:[^"\\]++|\\.)*+"'
-    inside = f"(?:{piece})*+"
-    for _ in range(depth):
-        inside = rf"(?:{piece}|\{{{inside}\}})*+"
-    return rf"(?s)^\s*\{{{inside}\}}\s*\S"
+def _is_text(variant: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(variant) == "STRING", F.lit(False))
 
 
-# The JSON reader stops at the end of the first object, whatever follows it.
-TEXT_AFTER_OBJECT = _text_after_object()
+def with_parsed(df: DataFrame, value: str, schema: T.StructType, name: str = "_v") -> DataFrame:
+    """``df`` with its JSON messages in column ``value`` parsed into the struct ``name``.
 
+    The struct has the fields of ``schema`` and ``corrupt``. A field of the wrong JSON type is null and
+    makes the message corrupt; missing, JSON-null and unknown fields do not. All fields are null if
+    the value is no JSON object or more text follows the object.
 
-def parse_value(value: Column, schema: T.StructType) -> Column:
-    """Parse a binary or string JSON message value with a fixed schema.
-
-    A field of the wrong JSON type is null and marks the record corrupt. So are all
-    fields if more text follows the object.
+    Each message is parsed once. The JSON reader takes any value for a text, so texts are read as variants. It
+    also takes ``"NaN"`` in quotes for a number and stops at the end of the first object. Messages in which
+    that may matter are read again, with the types of all fields: those with such a quoted word, and those in
+    which the first closing brace is not the end. Both parses go through a generator, since the optimizer
+    would otherwise repeat them for each use of a field.
     """
-    text = value.cast("string")
-    text = F.when(text.rlike(TEXT_AFTER_OBJECT), "{").otherwise(text)
-    text = F.regexp_replace(text, QUOTED_NUMBER_WORD, f'$1"{WRONG_TYPE}"')
-    parsed = F.from_json(F.regexp_replace(text, UNQUOTED_TEXT, "$1null"), schema, JSON_OPTIONS)
-    spoiled = F.when(parsed[CORRUPT_FIELD].isNull() & text.rlike(UNQUOTED_TEXT), text).otherwise(parsed[CORRUPT_FIELD])
-    return F.when(parsed.isNotNull(), parsed.withField(CORRUPT_FIELD, spoiled))
-
-
-def parse_once(value: Column, schema: T.StructType, name: str = "_v") -> Column:
-    """A generator column yielding the parsed struct as ``name``, exactly once per row.
-
-    Routing the parse through a one-element ``inline`` keeps the optimizer from
-    pushing filters on the decoded fields below the parse, which would inline
-    the whole JSON parse once per referenced field.
-    """
-    return F.inline(F.array(F.struct(parse_value(value, schema).alias(name))))
-
-
-def corrupt_flag(parsed: Column) -> Column:
-    """True when the value did not fully parse against its schema."""
-    return parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull()
+    text = F.col(value).cast("string")
+    quoted_word = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
+    unclear = (F.instr(text, "}") != F.length(F.rtrim(text))) | quoted_word
+    parsed = F.from_json(text, _kinds(schema, (T.NumericType,)), JSON_OPTIONS)
+    read = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed"), F.when(unclear, text).alias("_unclear")))))
+
+    every_kind = T.ArrayType(_kinds(T.StructType([f for f in schema if f.name != CORRUPT_FIELD]), ()))
+    again = F.from_json(F.concat(F.lit("["), F.col("_unclear"), F.lit("]")), every_kind)
+    read = read.select("*", F.inline(F.array(F.struct(again.alias("_again")))))
+
+    whole = F.col("_unclear").isNull() | F.coalesce(F.size("_again") == 1, F.lit(False))
+    fields, wrong = [], F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull() | ~whole
+    for field in schema:
+        if field.name == CORRUPT_FIELD:
+            continue
+        found = F.col(f"_parsed.{field.name}")
+        if isinstance(field.dataType, T.StringType):
+            right = _is_text(found)
+            wrong = wrong | F.coalesce(~right & (F.schema_of_variant(found) != "VOID"), F.lit(False))
+            found = F.variant_get(found, "$", "string")
+        else:
+            right = ~_is_text(F.get("_again", F.lit(0))[field.name])
+            wrong = wrong | ~right
+        fields.append(F.when(whole & right, found).alias(field.name))
+    return read.select(*df.columns, F.struct(*fields, wrong.alias("corrupt")).alias(name))
+
+
+def is_object(value: Column) -> Column:
+    """Whether a message value is one JSON object and nothing else."""
+    alone = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), "array<map<string,variant>>")
+    return F.coalesce(F.size(alone) == 1, F.lit(False))
 
 
 def encode_bar_value(df_cols: dict[str, Column] | None = None) -> Column:

@@ -14,11 +14,10 @@ from pyspark.sql import types as T
 from tickwise.functions.messages import (
     BAR_VALUE_SCHEMA,
     PRICE_FIELDS,
-    corrupt_flag,
     encode_bar_value,
     encode_key,
-    parse_once,
     utf8,
+    with_parsed,
 )
 from tickwise.functions.numbers import is_finite
 from tickwise.functions.times import parse_bar_time
@@ -36,15 +35,14 @@ def decode_bars(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Row-for-row with the input; use :func:`distinct_messages` first to count
     archive copies once. ``keep`` names input columns to carry along.
     """
-    parsed = messages.select(
+    rows = messages.select(
         "partition",
         "offset",
         utf8(F.col("key")).alias("symbol"),
-        parse_once(F.col("value"), BAR_VALUE_SCHEMA),
         F.col("timestamp").alias("broker_ts"),
-        *keep,
+        *dict.fromkeys(("value", *keep)),
     )
-    return parsed.select(
+    return with_parsed(rows, "value", BAR_VALUE_SCHEMA).select(
         "partition",
         "offset",
         "symbol",
@@ -52,7 +50,7 @@ def decode_bars(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         parse_bar_time(F.col("_v.timestamp")).alias("ts"),
         *[F.col(f"_v.{f}").alias(f) for f in PRICE_FIELDS],
         F.col("_v.volume").alias("volume"),
-        corrupt_flag(F.col("_v")).alias("corrupt"),
+        F.col("_v.corrupt").alias("corrupt"),
         "broker_ts",
         *keep,
     )

@@ -56,12 +56,11 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
     Rejected messages, with their reason and raw value, are written to their
     own sink (a fresh folder) so nothing is silently lost.
     """
-    distinct = ops.distinct_messages(_messages(spark, root))
-    sink = fresh_dir(spark, "quarantine")
-    ops.rejected_messages(distinct).select(
-        "partition", "offset", "symbol", "timestamp_text", "broker_ts", "reason", "value"
-    ).write.mode("overwrite").parquet(sink)
-    return ops.with_reason(ops.decode_bars(distinct)).select("partition", "offset", "symbol", "reason")
+    judged = ops.with_reason(ops.decode_bars(_messages(spark, root), keep=("value",)))
+    raw = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")  # accepted values are not shuffled
+    judged = materialize(ops.distinct_messages(judged.select("partition", "offset", "symbol", "timestamp_text", "broker_ts", "reason", raw)))
+    judged.where(F.col("reason").isNotNull()).write.parquet(fresh_dir(spark, "quarantine"))
+    return judged.select("partition", "offset", "symbol", "reason")
 
 
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:
