@@ -6,8 +6,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise.operators import quotes as quote_ops
 from tickwise.operators.lateness import continuous_batch, late_flags
+from tickwise.plans import streams
 from tickwise.plans.streams import append_history, read_history
+from tickwise.sources.tables import read_table
 from tickwise.streaming import jobs
 from tickwise.streaming.state import take_unseen
 from tests.helpers import T0, bar_value, messages
@@ -83,6 +86,28 @@ def test_files_out_of_offset_order_lose_no_message(spark, scratch):
     assert {r.offset for r in rows if not r.behind and r.partition == 0} >= {1, 3, 5, 7, 20 + 1}
 
 
+def test_files_out_of_order_within_the_wait_give_the_batch_result(spark, scratch):
+    """Odd offsets come first, then even ones; a later message of another symbol lets all be handled."""
+    msgs, folder = topic(spark), f"{scratch}/topic"
+    closing = messages(spark, [("LAST.XX", bar_value(T0, 1), 2, 0, T0 + timedelta(days=30))])
+    for part in (msgs.where("offset % 2 = 1"), msgs.where("offset % 2 = 0"), closing):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)
+        stream = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        rows = jobs.continuous_indicators(stream, wait="10 days")
+        jobs.start_file_sink(rows, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{scratch}/out")) == rows_of(continuous_batch(late_flags(msgs)))
+
+
+def test_stored_topic_is_fed_in_offset_order(spark, scratch, monkeypatch):
+    """The files of the topic are out of order, and a micro-batch reads eight offsets of each partition."""
+    monkeypatch.setattr(streams, "OFFSETS_PER_PART", 8)
+    msgs = topic(spark)
+    for part in ("offset % 2 = 1", "offset % 2 = 0"):
+        msgs.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/bar_messages.parquet")
+    assert rows_of(streams.continuous_indicators(spark, scratch)) == rows_of(continuous_batch(late_flags(msgs)))
+
+
 def test_stream_resumes_from_checkpoint(spark, scratch):
     msgs = topic(spark)
     folder = f"{scratch}/topic"
@@ -260,16 +285,21 @@ def test_two_level_lateness_matches_brute_force(spark):
         latest[symbol] = ts if prior is None else max(prior, ts)
 
 
-def test_months_are_replayed_in_order(spark, data_dir):
-    """Each month is one micro-batch after a restart from the checkpoint, oldest first."""
-    from tickwise.plans import streams
-    from tickwise.session import fresh_dir
-    from tickwise.sources.tables import read_table
-
-    work = fresh_dir(spark, "order")
+def test_stopped_replay_goes_on_with_the_next_month(spark, data_dir, scratch):
     archive = read_table(spark, f"{data_dir}/sf0.01", "quote_payloads")
-    streams.run_in_order(archive, F.col("month"), work, lambda s: jobs.start_month_replay(s, f"{work}/out", f"{work}/ck"))
-    months = jobs.read_output(spark, f"{work}/out", "bars").groupBy(jobs.EPOCH).agg(F.collect_set("month").alias("m")).orderBy(jobs.EPOCH)
-    found = [r.m for r in months.collect()]
-    assert all(len(m) == 1 for m in found) and len(found) > 1
-    assert found == sorted(found)
+    months = [r.month for r in archive.select("month").distinct().orderBy("month").collect()]
+
+    def replay(table, per_tick=1):
+        query = jobs.start_month_replay(table, f"{scratch}/out", f"{scratch}/checkpoint", per_tick)
+        query.processAllAvailable()
+        query.stop()
+        return jobs.read_output(spark, f"{scratch}/out", "bars").select("month", jobs.EPOCH).distinct().collect()
+
+    first = replay(archive.where(F.col("month") == months[0]))  # stopped when the first month was done
+    assert {r.month for r in first} <= {months[0]}
+    ticks = replay(archive)
+    assert [r.month for r in sorted(ticks, key=lambda r: r[jobs.EPOCH])] == sorted(r.month for r in ticks)
+    assert len({r[jobs.EPOCH] for r in ticks}) == len(ticks) > 1  # a month for each tick, none twice
+    accepted = quote_ops.typed_entries(quote_ops.flatten_payloads(quote_ops.classify_payloads(archive))).where("reason is null")
+    assert jobs.read_output(spark, f"{scratch}/out", "bars").count() == accepted.count()
+    assert len(replay(archive)) == len(ticks)  # nothing is left to do

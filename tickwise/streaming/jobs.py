@@ -25,11 +25,15 @@ from tickwise.operators import feeds as feed_ops
 from tickwise.operators import quotes as quote_ops
 from tickwise.operators import topics as topic_ops
 from tickwise.operators.indicators import indicators_over_series, with_signal
+from tickwise.session import configure
+from tickwise.sources.months import stream_months
+from tickwise.streaming.sessions import live_deliveries
 from tickwise.streaming.state import (
     OUTPUT_SCHEMA,
     RELEASE_OUTPUT_SCHEMA,
     RELEASE_STATE_SCHEMA,
     STATE_SCHEMA,
+    WaitingSeries,
     continuous_state_function,
     release_state_function,
 )
@@ -41,7 +45,7 @@ def _timestamp_from_us(c):
     return F.timestamp_micros(c)
 
 
-def continuous_indicators(messages: DataFrame, n: int = 14, ema: str = "two_point") -> DataFrame:
+def continuous_indicators(messages: DataFrame, n: int = 14, ema: str = "two_point", wait: str | None = None) -> DataFrame:
     """Indicators over a bar-message stream with each symbol's window kept in state.
 
     One output row per accepted message, with ``late``, ``seq`` (place in the
@@ -49,16 +53,24 @@ def continuous_indicators(messages: DataFrame, n: int = 14, ema: str = "two_poin
     in a later micro-batch than higher offsets of its symbol is late and marked
     ``behind``. So is a copy of an earlier message: read the stored output through
     ``one_row_per_message``.
+
+    A broker gives each symbol's messages in offset order. Where other sources do not, name a ``wait``, such as
+    ``2 hours``: messages then wait until the stream has broker times that much later, and those that come
+    out of order within it take their right place.
     """
+    if wait:
+        configure(messages.sparkSession)
+        messages = messages.withWatermark("timestamp", wait)
     accepted = bar_ops.with_reason(bar_ops.decode_bars(messages)).where(F.col("reason").isNull())
-    keyed = accepted.withColumn("_ts_us", F.unix_micros(F.col("ts")))
-    walked = keyed.groupBy("symbol").applyInPandasWithState(
-        continuous_state_function(n, ema),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    keyed = accepted.withColumns({"ts_us": F.unix_micros(F.col("ts")), "broker_us": F.unix_micros(F.col("broker_ts"))})
+    if wait:
+        # A computed time is no event time to Spark, which would drop what comes behind the watermark.
+        keyed = keyed.withColumn("broker_ts", F.timestamp_micros("broker_us"))
+        walked = keyed.groupBy("symbol").transformWithStateInPandas(WaitingSeries(n, ema), OUTPUT_SCHEMA, "append", "EventTime")
+    else:
+        walked = keyed.groupBy("symbol").applyInPandasWithState(
+            continuous_state_function(n, ema), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
     return walked.select(
         *[c for c in OUTPUT_SCHEMA.fieldNames() if not c.endswith("_raw") and c != "prior_max_us"],
         _timestamp_from_us(F.col("prior_max_us")).alias("prior_max"),
@@ -133,7 +145,7 @@ def indicator_topic_rows(rows: DataFrame) -> DataFrame:
 
 
 def start_analyzer(messages: DataFrame, out: str, checkpoints: str, n: int = 14, ema: str = "two_point",
-                   trigger: dict | None = None) -> list[StreamingQuery]:
+                   trigger: dict | None = None, wait: str | None = None) -> list[StreamingQuery]:
     """The analyzer: quarantine, rolling indicators per symbol, indicator topic and history.
 
     Two queries share the source: one writes rejected messages with their
@@ -142,10 +154,10 @@ def start_analyzer(messages: DataFrame, out: str, checkpoints: str, n: int = 14,
     (``<out>/indicator_topic``), the history rows with their ``batch_id``
     (``<out>/history``) and late bars (``<out>/late``), each in one folder per
     micro-batch that a replay overwrites. The reason of a late bar is ``late``, or
-    ``behind`` if higher offsets of its symbol were handled in an earlier micro-batch.
+    ``behind`` if higher offsets of its symbol were handled in an earlier micro-batch (see ``continuous_indicators`` for ``wait``).
     """
     q_rejected = start_file_sink(rejected_messages(messages), f"{out}/rejected", f"{checkpoints}/rejected", trigger)
-    rows = continuous_indicators(messages, n, ema)
+    rows = continuous_indicators(messages, n, ema, wait)
 
     def late_rows(df: DataFrame) -> DataFrame:
         return df.where(F.col("late")).select(
@@ -216,21 +228,25 @@ def start_notifier(messages: DataFrame, sessions: DataFrame, out: str, checkpoin
     return start_batches(alerts, batch_writer({"deliveries": deliveries}, out), checkpoint, trigger)
 
 
-def start_month_replay(payloads: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Bars of every accepted response in a stream of archived responses.
+def start_month_replay(archive: DataFrame, out: str, checkpoint: str, months_per_tick: int = 1) -> StreamingQuery:
+    """Replay a table of archived responses, some months at a time and the earliest first.
 
-    Responses that are not accepted contribute nothing; nothing is
-    de-duplicated across responses, so a month fetched twice appears twice.
+    Each micro-batch writes the bars of its months' accepted responses to ``<out>/bars``. Responses that are not
+    accepted contribute nothing; nothing is de-duplicated across responses, so a month fetched twice appears
+    twice. The checkpoint holds the last month, so a stopped replay goes on with the next. The archive
+    is read in place, filtered by month: partitioned or sorted by month, each tick reads only its part.
     """
+    months = [r.month for r in archive.where("month is not null").select("month").distinct().collect()]
 
     def bars(batch: DataFrame) -> DataFrame:
-        entries = quote_ops.typed_entries(quote_ops.flatten_payloads(quote_ops.classify_payloads(batch)))
+        due = archive.where(F.col("month").isin([r.month for r in batch.collect()]))
+        entries = quote_ops.typed_entries(quote_ops.flatten_payloads(quote_ops.classify_payloads(due)))
         return entries.where(F.col("reason").isNull()).select(
             "request_id", "symbol", "month", "interval", "ts", "open", "high", "low", "close", "volume"
         )
 
-    return start_batches(payloads, batch_writer({"bars": bars}, out), checkpoint, trigger)
-
+    ticks = stream_months(archive.sparkSession, months, months_per_tick)
+    return start_batches(ticks, batch_writer({"bars": bars}, out), checkpoint, {"processingTime": "0 seconds"})
 
 
 def start_live_topics(spark, servers: str, out: str, checkpoints: str,
@@ -335,6 +351,15 @@ def start_live_feed(log: DataFrame, sessions: DataFrame, out: str, checkpoint: s
     return start_batches(released_items(log, min_rows), batch_writer({"deliveries": deliveries}, out), checkpoint, trigger)
 
 
+def start_live_sessions(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                        wait: str = "1 hour") -> StreamingQuery:
+    """Deliver a stream of messages and session events, see ``live_feed``, to the sessions open at each message's time.
+
+    Sessions may connect and disconnect while the job runs. Each micro-batch writes its deliveries to ``out``.
+    """
+    return start_file_sink(live_deliveries(feed, wait), out, checkpoint, trigger)
+
+
 def batch_scoped_rows(batch: DataFrame) -> DataFrame:
     """Indicators computed over one micro-batch alone, restarting at every batch.
 
