@@ -17,23 +17,24 @@ def components(edges: DataFrame) -> DataFrame:
     points at its root. All steps are joins and aggregations, so neither the
     graph nor a component ever has to fit in one task.
     """
-    current = cut_lineage(_ordered(edges.select(F.col("a").alias("u"), F.col("b").alias("v"))))
-    before = None
-    while (now := _mark(current)) != before:
-        before = now
-        current = cut_lineage(_small_star(_large_star(current)))
+    current = cut_lineage(_ordered(edges.select(F.col("a").alias("u"), F.col("b").alias("v"))).distinct())
+    while not _settled(current):
+        current = cut_lineage(_small_star(_large_star(current)).distinct())
     leaves = current.select(F.col("u").alias("node"), F.col("v").alias("root"))
-    roots = current.select(F.col("v").alias("node"), F.col("v").alias("root"))
-    return leaves.union(roots).distinct()
+    roots = current.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
+    return leaves.union(roots)  # no root is a leaf
 
 
 def _ordered(edges: DataFrame) -> DataFrame:
-    """Each edge once, from its larger node ``u`` to its smaller node ``v``."""
-    return edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    """Each edge from its larger node ``u`` to its smaller node ``v``."""
+    return edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
 
 
-def _mark(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u") % 65521)).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node points at one other node that points at none, so that all point at their roots."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("out")), F.struct(F.col("v").alias("node"), F.lit(0).alias("out")))))
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return nodes.where("out > 1 or (out = 1 and least = 0)").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

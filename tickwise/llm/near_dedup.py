@@ -33,7 +33,7 @@ from tickwise.llm.texts import content_key, cut_lineage, session_for_text, store
 
 POSITIONS = 64
 ALIKE = 31
-LEAF = 512
+LEAF = 1024
 GROUP_ROWS, GROUP_SHINGLES = 1024, 1_000_000
 DEPTH = 12
 
@@ -73,7 +73,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, trees: int =
     links = _confirmed(groups.select(F.col("node").alias("class"), F.col("root").alias("grp")), distinct, percent)
     roots = components(links).select(F.col("node").alias("class"), "root")
 
-    placed = kinds.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    placed = cut_lineage(kinds.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")))
     least = placed.groupBy("root").agg(F.min("least").alias("least"))
     named = members.join(placed.select("class", "root"), "class").join(least, "root")
     named = named.select("row", F.col("least.doc_id").alias("component_id"), (F.col("row") == F.col("least.row")).alias("first"))
@@ -137,7 +137,7 @@ def _candidates(sketches: DataFrame, threshold: float, trees: int) -> DataFrame:
         # Spark may split a busy partition only between tasks, so nodes are dealt by hash and read as a stream.
         leaves = children.repartition("node").sortWithinPartitions("node")
         seen = cut_lineage(leaves.mapInArrow(_leaves(depth == DEPTH), "node long, a long, b long"))
-        new = seen.where("node is null").select("a", "b").distinct()
+        new = seen.where("node is null").select("a", "b")
         edges = new if edges is None else edges.union(new)
         large = seen.where("node is not null").select("node", F.col("a").alias("class"))
         if large.isEmpty():
