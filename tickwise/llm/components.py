@@ -32,7 +32,7 @@ def _ordered(edges: DataFrame) -> DataFrame:
 
 def _settled(edges: DataFrame) -> bool:
     """Whether every node points at one other node that points at none, so that all point at their roots."""
-    ends = edges.select(F.inline(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("out")), F.struct(F.col("v").alias("node"), F.lit(0).alias("out")))))
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("out")).union(edges.select("v", F.lit(0)))
     nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
     return nodes.where("out > 1 or (out = 1 and least = 0)").isEmpty()
 

@@ -69,7 +69,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, trees: int =
     kinds = members.groupBy("class").agg(F.min(order).alias("least"))
     distinct = kinds.select("class").join(sets.select(F.col("row").alias("class"), "sketch", "n_shingles", "text"), "class")
 
-    groups = components(_candidates(distinct.select("class", "sketch"), threshold, trees))
+    groups = components(_candidates(cut_lineage(distinct.select("class", "sketch")), threshold, trees))
     links = _confirmed(groups.select(F.col("node").alias("class"), F.col("root").alias("grp")), distinct, percent)
     roots = components(links).select(F.col("node").alias("class"), "root")
 
