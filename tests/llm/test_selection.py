@@ -118,6 +118,18 @@ def test_top_k_equals_sorting(spark, monkeypatch):
         assert sorted(got[q]) == [(n + 1, i, -score) for n, (score, i) in enumerate(best)]
 
 
+@pytest.mark.parametrize("large", [1e8, 1e30])
+def test_top_k_with_large_components(spark, large):
+    vectors = {0: [large, 1.0], 1: [large, 2.0], 2: [-large, 3.0], 3: [0.5, 0.25], 4: [1.0, large], 20: [0.5, -1.0], 21: [2 * large, 0.0]}
+    found = top_k(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=5)
+    whole = {i: [int(64 * x) for x in v] for i, v in vectors.items()}
+    expected = []
+    for q in (0, 20):
+        scores = sorted((-sum(a * b for a, b in zip(whole[i], whole[q], strict=True)), i) for i in vectors if i != q)[:5]
+        expected += [(q, n, i, max(1 - 2**63, min(-score, 2**63 - 1))) for n, (score, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_top_k_of_few_and_none(spark):
     schema = "vec_id long, embedding array<float>"
     few = top_k(spark.createDataFrame([(20, [1.0]), (20, [1.0]), (3, [-2.0])], schema), F.col("vec_id") % 20 == 0)
