@@ -23,6 +23,12 @@ def test_with_indicators_plan(spark, data_dir):
     assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, _month#\d+", plan)) == 1
 
 
+def test_clean_series_takes_one_shuffle_and_few_columns(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    assert executed_plan(bars.clean_bars(spark, root)).count("Exchange hashpartitioning") == 1
+    assert bars.series_rows(spark, root).columns == ["symbol", "_month", "ts", "close"]
+
+
 def test_small_scans_are_spread_and_large_ones_left_alone(spark):
     from tickwise.sources.tables import spread_for_parsing
 

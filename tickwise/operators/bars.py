@@ -21,7 +21,7 @@ from tickwise.functions.messages import (
 )
 from tickwise.functions.numbers import is_finite
 from tickwise.functions.times import parse_bar_time
-from tickwise.operators.series import key_list, partition_by_month
+from tickwise.operators.series import MONTH, key_list, partition_by_month
 
 MESSAGE_ID = ["partition", "offset"]
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume"]
@@ -100,13 +100,10 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 def clean_series(accepted: DataFrame, key: str | list[str] = "symbol", time: str = "ts") -> DataFrame:
     """Accepted bars with one row per ``(key, time)``, the last to arrive.
 
-    The choice is an aggregation, so copies and resends of one bar collapse
-    on the map side before anything is shuffled, however many there are. The
-    clean rows are then hash-partitioned by ``(key, UTC month)`` rather than by
-    key alone, so one very busy symbol is spread over as many tasks as it has
-    months; a month of one symbol holds at most one bar per second. The month
-    column stays on the rows so later steps reuse this partitioning instead of
-    shuffling again.
+    Rows are hash-partitioned once by ``(key, UTC month)`` rather than by key alone, so one very busy
+    symbol is spread over as many tasks as it has months; a month of one symbol holds at most one bar
+    per second. Copies and resends of a bar meet there, and the month column stays on the rows, so later
+    steps reuse this partitioning instead of shuffling again.
     """
     keys = key_list(key)
     # Fixed-width columns keep the aggregation hash-based; text payloads such
@@ -115,11 +112,11 @@ def clean_series(accepted: DataFrame, key: str | list[str] = "symbol", time: str
         f.name for f in accepted.schema.fields
         if f.name not in (*keys, time, "offset") and not isinstance(f.dataType, (T.StringType, T.BinaryType))
     ]
-    latest = accepted.groupBy(*keys, time).agg(
+    rows = partition_by_month(accepted, keys, time)
+    return rows.groupBy(*keys, MONTH, time).agg(
         F.max("offset").alias("offset"),
         *[F.max_by(c, "offset").alias(c) for c in carried],
     )
-    return partition_by_month(latest, keys, time)
 
 
 def clean_bars(messages: DataFrame) -> DataFrame:

@@ -25,14 +25,14 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return ops.clean_bars(_messages(spark, root))
 
 
-def series_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The clean series, written once because the indicator layout reads it twice."""
-    return materialize(_clean(spark, root))
+def series_rows(spark: SparkSession, root: str, *more: str) -> DataFrame:
+    """The closes of the clean series and the columns ``more``, written once because the indicator layout reads them twice."""
+    return materialize(_clean(spark, root).select("symbol", MONTH, "ts", "close", *more))
 
 
-def indicator_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every clean bar with all indicator columns, helpers included."""
-    return indicators_over_series(series_rows(spark, root))
+def indicator_rows(spark: SparkSession, root: str, *more: str) -> DataFrame:
+    """Every clean bar's close and columns ``more`` with all indicator columns, helpers included."""
+    return indicators_over_series(series_rows(spark, root, *more))
 
 
 def continuous_rows(spark: SparkSession, root: str, ema: str = "two_point") -> DataFrame:
@@ -90,7 +90,7 @@ def chronological_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def with_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Every clean bar with its 14-bar moving average, two-point EMA and RSI."""
-    return indicator_rows(spark, root).select(*ops.BAR_COLUMNS, "moving_average", "ema", "rsi")
+    return indicator_rows(spark, root, "open", "high", "low", "volume").select(*ops.BAR_COLUMNS, "moving_average", "ema", "rsi")
 
 
 def moving_average(spark: SparkSession, root: str) -> DataFrame:
