@@ -21,7 +21,7 @@ from tickwise.llm.texts import session_for_text
 
 #: Contractions, words, numbers, other signs, and white space, each with its leading blank.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECE, WINDOW = 16384, 64
+PIECE, WINDOW = 512, 64
 MOST_BYTES = 1 << 26
 _BOUNDARY = re.compile(r"(?<=\S)[ \n]")
 
