@@ -142,3 +142,26 @@ def test_recursive_ema_is_carried_over_months(spark):
             continue
         e = c if e is None else 2 / 15 * c + 13 / 15 * e
         assert abs(row.ema_raw - e) < 1e-9
+
+
+@pytest.mark.parametrize("n", [1, 2, 14, 400])
+def test_recursive_ema_of_a_long_series(spark, n):
+    """Several blocks of powers, months that begin inside a block, and nulls, against a plain loop."""
+    import random
+    from datetime import datetime, timedelta
+
+    rng = random.Random(n)
+    closes = [None if rng.random() < 0.1 else round(rng.uniform(0.01, 900), 2) for _ in range(6000)]
+    rows = [("S", datetime(2024, 1, 1) + timedelta(hours=i), c) for i, c in enumerate(closes)]
+    got = ema_recursive(spark.createDataFrame(rows, "symbol string, ts timestamp, close double"), n=n).orderBy("ts").collect()
+    a, e = 2 / (n + 1), None
+    for row, c in zip(got, closes, strict=True):
+        if c is not None:
+            e = c if e is None else a * c + (1 - a) * e
+        assert row.ema_raw == (None if c is None else pytest.approx(e, rel=1e-12))
+
+
+def test_recursive_ema_runs_without_python(spark):
+    bars = bar_ops.clean_bars(series_messages(spark, "P.XX", [10, 11]))
+    plan = ema_recursive(bars)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "InPandas" not in plan

@@ -1,13 +1,16 @@
-"""The recursive exponential moving average.
+"""The recursive exponential moving average, as sums weighted by powers.
 
-``e[t] = a * close[t] + (1 - a) * e[t-1]``, seeded with the first non-null
-close; a null close outputs null and leaves ``e`` unchanged.
+``e[t] = a * close[t] + (1 - a) * e[t-1]``, seeded with the first close; a null
+close outputs null and leaves ``e`` unchanged.
 
-Each value depends on the whole history, but linearly: over ``k`` closes of one month, an
-average ``e`` before the month becomes ``(1 - a) ** k * e + part``, where ``part`` is what the
-month's closes give from zero. So every symbol-month is walked on its own, the averages at
-the starts of months are carried over the small table of months, and each row adds its share.
-The walk streams sorted partitions through Arrow batches, so memory does not grow with a series.
+With ``b = 1 - a``, the average after the k-th close is ``b ** k`` times the sum of all
+``a * close[i] / b ** i`` up to it. That is a running sum, which windows compute. The powers
+would overflow on a long series, so closes are numbered through the series and cut into
+blocks over which ``b`` falls to about 1e-100. A block's average needs its own sum and that
+of the block before; older closes weigh less than the last digit of a double.
+
+Rows are summed per symbol-month, as the clean series is laid out. Only the table of months
+and blocks, a few rows for each month, is summed over a whole series.
 
 The bounded form starts every symbol-month from a look-back of ``lookback``
 earlier bars. The seed's influence decays as ``(1 - a) ** lookback`` -- below
@@ -17,12 +20,10 @@ below the 4-decimal rounding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickwise.functions.numbers import round_indicator
 from tickwise.operators.indicators import PERIOD, smoothing
@@ -30,55 +31,46 @@ from tickwise.operators.series import COPY, MONTH, key_list, partition_by_month,
 from tickwise.session import materialize
 
 DEFAULT_LOOKBACK = 300
+SMALLEST_POWER = 1e-100
 
 
-def _recursive_runner(group_cols: list[str], a: float, seeded: bool):
-    b = 1 - a
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        e, weight = None, 1.0
-        for pdf in batches:
-            groups = list(zip(*[pdf[c].tolist() for c in group_cols]))
-            closes = pdf["close"].tolist()
-            out, weights = [], []
-            for g, c in zip(groups, closes):
-                if g != current:
-                    current = g
-                    e, weight = None if seeded else 0.0, 1.0
-                if c is None or c != c:
-                    out.append(None)
-                else:
-                    e = c if e is None else a * c + b * e
-                    weight *= b
-                    out.append(e)
-                weights.append(weight)
-            yield pdf.assign(_ema_raw=pd.Series(out, index=pdf.index, dtype="float64"), _weight=weights)
-
-    return run
+def block_length(b: float) -> int:
+    """How many closes it takes for the powers of ``b`` to fall to ``SMALLEST_POWER``."""
+    return max(math.floor(math.log(SMALLEST_POWER) / math.log(b)), 1) if b > 0 else 1
 
 
-def _walk(df: DataFrame, group_cols: list[str], time: str, a: float, seeded: bool) -> DataFrame:
-    """Walk each group in time order, from its first close (``seeded``) or from zero."""
-    schema = T.StructType(df.schema.fields + [T.StructField(c, T.DoubleType(), True) for c in ("_ema_raw", "_weight")])
-    return df.sortWithinPartitions(*group_cols, time).mapInPandas(_recursive_runner(group_cols, a, seeded), schema)
+def _number_closes(bars: DataFrame, series: list[str], time: str, usable: Column) -> DataFrame:
+    """Add ``_k``: how many usable closes of the series come before the row's own."""
+    counts = bars.groupBy(*series, MONTH).agg(F.count_if(usable).alias("_closes"))
+    earlier = Window.partitionBy(*series).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*series, MONTH, F.coalesce(F.sum("_closes").over(earlier), F.lit(0)).alias("_start"))
+    so_far = Window.partitionBy(*series, MONTH).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    return bars.join(starts, [*series, MONTH]).withColumn("_k", F.col("_start") + F.count_if(usable).over(so_far) - 1).drop("_start")
 
 
-def _carried(keys: list[str]):
-    """The average at the start of each month of one series; before the first close, that close."""
+def _averaged(bars: DataFrame, series: list[str], time: str, a: float, name: str) -> DataFrame:
+    """Add the recursive average of each series as ``name``; ``bars`` are laid out by ``(series, month)``.
 
-    def run(months: pd.DataFrame) -> pd.DataFrame:
-        months = months.sort_values(MONTH)
-        e, before = None, []
-        for first, part, weight in zip(months["_first"], months["_part"], months["_weight"], strict=True):
-            if e is None and first == first and first is not None:
-                e = first
-            before.append(e)
-            if part == part and part is not None:
-                e = part + weight * e
-        return months[[*keys, MONTH]].assign(_before=pd.Series(before, index=months.index, dtype="float64"))
-
-    return run
+    They are read three times (counts, sums of blocks, rows), so they are stored first.
+    """
+    bars = materialize(bars)
+    b, length = 1 - a, block_length(1 - a)
+    usable = F.col("close").isNotNull() & ~F.isnan("close")
+    place = F.col("_k") % length
+    share = F.when(F.col("_k") == 0, F.lit(1.0)).otherwise(F.lit(a))
+    term = F.when(usable, share * F.col("close") * F.pow(F.lit(b), -place))
+    rows = _number_closes(bars, series, time, usable).withColumns({"_block": F.floor(F.col("_k") / length), "_term": term})
+
+    sums = rows.groupBy(*series, MONTH, "_block").agg(F.coalesce(F.sum("_term"), F.lit(0.0)).alias("_total"))
+    same_block = Window.partitionBy(*series, "_block").orderBy(MONTH).rowsBetween(Window.unboundedPreceding, -1)
+    block_before = Window.partitionBy(*series).orderBy("_block").rangeBetween(-1, -1)
+    carried = F.coalesce(F.sum("_total").over(same_block), F.lit(0.0)) + b**length * F.coalesce(F.sum("_total").over(block_before), F.lit(0.0))
+    sums = sums.select(*series, MONTH, "_block", carried.alias("_carried"))
+
+    so_far = Window.partitionBy(*series, MONTH, "_block").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    average = F.when(usable, F.pow(F.lit(b), place) * (F.col("_carried") + F.col("_sum")))
+    summed = rows.withColumn("_sum", F.sum("_term").over(so_far)).join(sums, [*series, MONTH, "_block"])
+    return summed.withColumn(name, average).drop("_k", "_block", "_term", "_sum", "_carried")
 
 
 def ema_recursive(
@@ -90,19 +82,7 @@ def ema_recursive(
     """
     keys = key_list(key)
     laid = bars if MONTH in bars.columns else partition_by_month(bars, keys, time)
-    walked = materialize(_walk(laid, [*keys, MONTH], time, smoothing(n), seeded=False))
-    valued = F.when(F.col("_ema_raw").isNotNull(), F.col(time))
-    months = walked.groupBy(*keys, MONTH).agg(
-        F.min_by("close", valued).alias("_first"), F.max_by("_ema_raw", valued).alias("_part"), F.min("_weight").alias("_weight")
-    )
-    starts = months.select(*keys, MONTH).schema.add("_before", "double")
-    carried = months.groupBy(*keys).applyInPandas(_carried(keys), starts)
-    return (
-        walked.join(carried, [*keys, MONTH])
-        .withColumn("ema_raw", F.col("_ema_raw") + F.col("_weight") * F.col("_before"))
-        .withColumn("ema", round_indicator(F.col("ema_raw")))
-        .drop("_ema_raw", "_weight", "_before")
-    )
+    return _averaged(laid, keys, time, smoothing(n), "ema_raw").withColumn("ema", round_indicator(F.col("ema_raw")))
 
 
 def ema_recursive_bounded(
@@ -115,9 +95,9 @@ def ema_recursive_bounded(
     """Recursive EMA from a bounded look-back, computed per symbol-month in parallel.
 
     ``bars`` must be partitioned by ``(key, month)`` as the clean series is. Adds
-    ``ema_approx`` (unrounded): each month is walked from ``lookback`` earlier
+    ``ema_approx`` (unrounded): each month is averaged from ``lookback`` earlier
     bars (or from the series start, which makes early rows exact).
     """
-    laid = with_lookback(bars, lookback, key, time)
-    walked = _walk(laid, [*key_list(key), MONTH], time, smoothing(n), seeded=True)
-    return walked.where(~F.col(COPY)).drop(COPY, "_weight").withColumnRenamed("_ema_raw", "ema_approx")
+    laid = with_lookback(bars, lookback, key, time).withColumn("_own_month", F.col(MONTH))
+    averaged = _averaged(laid, [*key_list(key), "_own_month"], time, smoothing(n), "ema_approx")
+    return averaged.where(~F.col(COPY)).drop(COPY, "_own_month")
