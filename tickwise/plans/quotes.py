@@ -9,11 +9,13 @@ from tickwise.functions.messages import encode_bar_value, encode_key
 from tickwise.operators import quotes as ops
 from tickwise.operators.bars import clean_bars as clean_bar_series
 from tickwise.operators.indicators import indicators_over_series, with_signal
+from tickwise.operators.refresh import append_version, apply_changes, label_bars
 from tickwise.operators.series import number_series, partition_by_month
 from tickwise.session import fresh_dir, materialize
 from tickwise.sources.tables import read_table, spread_for_parsing
 
 ARCHIVE = "quote_payloads"
+BACKFILLS = "quote_backfills"
 PLAN_END = "2024-06"
 PLAN_START = "2009-02"
 BAR_INTERVAL = "60min"
@@ -220,24 +222,53 @@ def reconcile_archive_with_stream(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _requests(spark: SparkSession, root: str, name: str, again: bool) -> DataFrame:
+    """Hourly responses of one table. Ids are unique in each table only, so they tell which one it is."""
+    table = spread_for_parsing(read_table(spark, root, name).where(F.col("interval") == BAR_INTERVAL))
+    # Of responses fetched at once, one requested again counts as newer.
+    return table.withColumn("request_id", F.struct(F.lit(again).alias("again"), "request_id"))
+
+
+def newest_bars(responses: DataFrame, *fields: str) -> DataFrame:
+    """One bar per symbol and time. Where responses of two months hold the same time, the newer one's counts."""
+    newest = F.max_by(F.struct(*fields), F.struct("fetched_at", "request_id"))
+    valid = ops.ingest_entries(ops.classify_payloads(responses)).where(F.col("reason").isNull())
+    return valid.groupBy("symbol", "ts").agg(newest.alias("_bar")).select("symbol", "ts", "_bar.*")
+
+
+def store_signals(spark: SparkSession, root: str, table: str) -> None:
+    """Write the signals of the whole quote archive to ``table``."""
+    append_version(label_bars(newest_bars(_requests(spark, root, ARCHIVE, False), "close")), table, 0)
+
+
+def refresh_stored_signals(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Bring stored signals up to date with the months requested again; returns what changed.
+
+    Only responses of symbols with a month requested again are parsed.
+    """
+    again = _requests(spark, root, BACKFILLS, True)
+    symbols = again.select("symbol").distinct()
+    responses = _requests(spark, root, ARCHIVE, False).join(symbols, "symbol", "left_semi").unionByName(again)
+    bars = newest_bars(responses, "close").unionByName(symbols, allowMissingColumns=True)
+    return apply_changes(spark, table, bars)
+
+
+def refresh_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Store the archive's signals, then apply the months requested again and return the changed bars."""
+    table = fresh_dir(spark, "signals")
+    store_signals(spark, root, table)
+    return refresh_stored_signals(spark, root, table)
+
+
 def archive_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     """The clean bar series, completed by archive bars for the hours in which the topic has no bar of the symbol.
 
     Months requested again (``quote_backfills``) count as part of the archive: the newest accepted
     response of both tables gives a month's bars. ``source`` tells ``stream`` from ``archive`` bars.
     """
-    def requests(name: str, again: bool) -> DataFrame:
-        table = spread_for_parsing(read_table(spark, root, name).where(F.col("interval") == BAR_INTERVAL))
-        # Ids are unique in each table only. Of responses fetched at once, one requested again counts as newer.
-        return table.withColumn("request_id", F.struct(F.lit(again).alias("again"), "request_id"))
-
-    responses = requests(ARCHIVE, False).unionByName(requests("quote_backfills", True))
     fields = ["open", "high", "low", "close", "volume"]
-    newest = F.max_by(F.struct(*fields), F.struct("fetched_at", "request_id"))
-    archive = (
-        ops.ingest_entries(ops.classify_payloads(responses)).where(F.col("reason").isNull())
-        .groupBy("symbol", "ts").agg(newest.alias("_bar")).select("symbol", "ts", "_bar.*")
-    )
+    responses = _requests(spark, root, ARCHIVE, False).unionByName(_requests(spark, root, BACKFILLS, True))
+    archive = newest_bars(responses, *fields)
     hour = F.date_trunc("hour", "ts").alias("_hour")
     stream = materialize(clean_bar_series(spread_for_parsing(read_table(spark, root, "bar_messages")))).select("symbol", "ts", *fields)
     filled = stream.select("symbol", hour).distinct()

@@ -210,3 +210,27 @@ UNION ALL
 SELECT symbol, ts, open, high, low, close, volume, 'archive' FROM newest a
 WHERE NOT EXISTS (SELECT 1 FROM clean b WHERE b.symbol = a.symbol AND date_trunc('hour', b.ts) = date_trunc('hour', a.ts))
 """
+
+
+def _signals_of(requests: str) -> str:
+    """Signals over the newest bar of each symbol and time in some table of requests."""
+    newest = """(
+  SELECT v.*, row_number() OVER (PARTITION BY v.symbol, v.ts ORDER BY v.fetched_at DESC, v.request_id DESC) AS place
+  FROM q_kept v JOIN q_chosen c USING (request_id)
+)"""
+    hourly = _HOURLY_INDICATORS.replace("FROM archive WHERE interval = '60min'", f"FROM {newest} WHERE place = 1")
+    return "WITH " + PAYLOADS_CTE.replace("FROM quote_payloads", requests) + "," + hourly + """
+    SELECT symbol, ts, close, moving_average, ema, rsi,
+      CASE WHEN rsi < 30 AND close < ema THEN 'buy' WHEN rsi > 70 AND close > ema THEN 'sell' ELSE 'hold' END AS signal
+    FROM h_out"""
+
+
+REFRESH_SIGNALS_SQL = (
+    "WITH before AS (" + _signals_of("FROM quote_payloads WHERE interval = '60min'") + "), after AS (" + _signals_of(_ALL_REQUESTS) + """)
+SELECT symbol, ts,
+  CASE WHEN b.signal IS NULL THEN 'added' WHEN a.signal IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  a.close, a.moving_average, a.ema, a.rsi, a.signal, b.close AS old_close, b.signal AS old_signal
+FROM before b FULL JOIN after a USING (symbol, ts)
+WHERE (a.close, a.moving_average, a.ema, a.rsi, a.signal) IS DISTINCT FROM (b.close, b.moving_average, b.ema, b.rsi, b.signal)
+"""
+)
