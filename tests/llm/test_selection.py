@@ -60,6 +60,30 @@ def test_mix_prefers_likelier_rows(spark):
     assert chosen[True] > 1.2 * chosen[False]
 
 
+def test_mix_takes_longer_texts_first(spark):
+    """One source gives half its words; their order is that of random odds over the text's length."""
+    docs = spark.createDataFrame([(i, "w " * (1000 if i % 2 else 50), "s" if i < 3000 else "t") for i in range(4000)], DOCS)
+    mixed = mix_sources(docs, weights=(1, 1)).where("source = 's'").collect()
+    chosen = {long: np.mean([r.copies for r in mixed if (r["size"] > 50) == long]) for long in (True, False)}
+    assert chosen[True] > chosen[False] + 0.2
+    assert abs(sum(r.taken for r in mixed) - mixed[0].target) <= 500
+
+
+def test_mix_of_a_source_that_is_capped(spark):
+    """A source at three times its size gives every row three times, and spreads over the ranges like any other."""
+    docs = spark.createDataFrame([(i, "w " * 10, "small" if i < 50 else "tall") for i in range(2000)], DOCS)
+    mixed = mix_sources(docs, weights=(1, 5)).collect()
+    assert {r.copies for r in mixed if r.source == "small"} == {3}
+    assert abs(sum(r.taken for r in mixed) - 20_000) <= 10
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["whole", "rank", "bucket", "rest", "share", "draw", "own", "source_key", "before", "last_rank"]
+    docs = spark.createDataFrame([(i, "a b c", "s") for i in range(20)], DOCS).select("*", *[F.lit(n).alias(n) for n in names])
+    for row in mix_sources(docs).collect():
+        assert all(row[n] == n for n in names)
+
+
 def test_mix_of_nothing(spark):
     assert mix_sources(spark.createDataFrame([], DOCS)).collect() == []
 

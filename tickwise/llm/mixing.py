@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tickwise.llm.texts import cut_lineage, session_for_text, text_of, word_count
 
 BUCKETS = 4096
+SHARES = 32
+USUAL_WORDS = 256
+SPREAD = 16
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...], max_copies: int) -> DataFrame:
@@ -44,43 +47,60 @@ def mix_sources(
 
     ``size`` is the row's number of words, ``source_size`` and ``target`` belong to its source
     (see ``source_targets``), ``copies`` is how often the row is taken and ``taken`` the words
-    that gives. Earlier columns of these names are replaced.
+    that gives. Earlier columns of these names are replaced; any other name may be in use.
 
     Each row first gets the whole copies that its source's target allows for all its
-    rows. The remainder is an order sample: row i has an inclusion chance p_i and a
-    random number u_i, and rows are taken by ascending ``odds(u_i) / odds(p_i)`` until the
-    words reach the target, to the nearest row. p_i is the remainder's share of the
-    source, times the column ``priority`` (positive, 1 if null) where one is named.
-
-    u_i is a hash of id and text, so reruns agree. Null and empty texts have size 0:
-    they get the copies but add nothing. Null sources form one source. No source is
-    gathered in one task: ranks are cut into ``BUCKETS`` ranges whose sums are small.
+    rows. The remainder is an order sample: rows are taken by ascending ``odds(u) / odds(p)``
+    until their words reach the rest of the target, to the nearest row. u is a random number, a
+    hash of id and text, so reruns agree. The inclusion odds of a row are those of its source times
+    its own preference; the source's are the same for all its rows, so they change no order and are
+    left out. The preference is the column ``priority`` (1 if null), or without one the row's words
+    divided by ``USUAL_WORDS``, so that longer texts are likelier. It counts within 1 to ``SPREAD`` either way.
+
+    Null and empty texts have size 0: they get the copies but add nothing. Null sources form one
+    source. Repeated rows share one random number and are taken alike. An empty table stays empty.
+
+    No source is gathered in one task. Words are summed over ``BUCKETS`` ranges of the order; only the range
+    in which a source's rest ends is sorted, to find the last row taken. Each row is then compared with that,
+    in a join that spreads every source over ``SHARES`` keys.
     """
     session_for_text(docs.sparkSession)
     own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies", "taken")]
-    key = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key")
+    size = word_count(text_of("text"))
+    key = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(2**53))
-    liked = F.coalesce(F.col(priority).cast("double"), F.lit(1.0)) if priority else F.lit(1.0)
-    rows = docs.select(*own, key, word_count(text_of("text")).alias("size"), draw.alias("draw"), liked.alias("liked"))
-    sizes = cut_lineage(rows.groupBy("source_key").agg(F.sum("size").alias("size")))
-    sources = source_targets(sizes, weights, max_copies)
+    liked = F.coalesce(F.col(priority).cast("double"), F.lit(1.0)) if priority else size / USUAL_WORDS
+    rows = docs.select(F.struct(*own).alias("own"), key.alias("source_key"), size.alias("size"), draw.alias("draw"), liked.alias("liked"))
+    odds = F.col("draw") / (1 - F.col("draw")) / F.greatest(F.least("liked", F.lit(float(SPREAD))), F.lit(1 / SPREAD))
+    rows = rows.withColumn("rank", odds / (1 + odds)).withColumn("bucket", F.floor(F.col("rank") * BUCKETS))
+    rows = rows.withColumn("share", F.floor(F.col("draw") * 2**20) % SHARES).drop("draw", "liked")
+
+    buckets = cut_lineage(rows.groupBy("source_key", "bucket").agg(F.sum("size").alias("size")))
+    sources = source_targets(buckets, weights, max_copies)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
-    sources = cut_lineage(
-        sources.withColumn("whole", whole.cast("int")).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    )
-    placed = rows.join(sources, "source_key")
-    chance = F.least(F.greatest(F.col("rest") / F.greatest("source_size", F.lit(1)) * F.col("liked"), F.lit(1e-9)), F.lit(1 - 1e-9))
-    odds = F.col("draw") / (1 - F.col("draw")) / (chance / (1 - chance))
-    placed = placed.withColumn("rank", odds / (1 + odds)).withColumn("bucket", F.floor(F.col("rank") * BUCKETS))
-
-    in_order = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = placed.groupBy("source_key", "bucket").agg(F.sum("size").alias("words"))
-    buckets = buckets.select("source_key", "bucket", F.coalesce(F.sum("words").over(in_order), F.lit(0)).alias("before"))
-    within = Window.partitionBy("source_key", "bucket").orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    sources = sources.withColumn("whole", whole.cast("int")).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
+    in_order = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    ends = buckets.withColumn("until", F.sum("size").over(in_order)).join(sources, "source_key").where("until >= rest")
+    first = F.min(F.struct("bucket", (F.col("until") - F.col("size")).alias("before"))).alias("end")
+    ends = ends.groupBy("source_key").agg(first).select("source_key", "end.*")
+    sources = cut_lineage(sources.join(ends, "source_key", "left").withColumnRenamed("bucket", "last_bucket"))
+
+    def with_source(some: DataFrame, facts: DataFrame) -> DataFrame:
+        shares = F.explode(F.array(*(F.lit(i).cast("long") for i in range(SHARES))))
+        return some.join(facts.withColumn("share", shares), ["source_key", "share"])
+
+    within = Window.partitionBy("source_key").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    near_end = with_source(rows.drop("own"), sources.select("source_key", "last_bucket", "before", "rest")).where("bucket = last_bucket")
     middle = F.col("before") + F.sum("size").over(within) - F.col("size") / 2
-    copies = F.col("whole") + (middle < F.col("rest")).cast("int")
+    last = near_end.withColumn("middle", middle).where("middle < rest").groupBy("source_key").agg(F.max("rank").alias("last_rank"))
+    sources = cut_lineage(sources.join(last, "source_key", "left"))
+
+    # Without a row taken from the last range, the rest ends where that range begins.
+    sampled = (F.col("bucket") < F.col("last_bucket")) | F.coalesce((F.col("bucket") == F.col("last_bucket")) & (F.col("rank") <= F.col("last_rank")), F.lit(False))
+    copies = F.col("whole") + F.coalesce(sampled & (F.col("rest") > 0), F.lit(False)).cast("int")
+    facts = sources.select("source_key", "source_size", "target", "whole", "rest", "last_bucket", "last_rank")
     return (
-        placed.join(buckets, ["source_key", "bucket"])
+        with_source(rows, facts)
         .withColumn("copies", copies)
-        .select(*own, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("own.*", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
