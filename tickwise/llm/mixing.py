@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.texts import cut_lineage, session_for_text, text_of, word_count
+from tickwise.llm.texts import cut_lineage, session_for_text, stored, text_of, word_count
 
 BUCKETS = 4096
 SHARES = 32
@@ -69,13 +69,16 @@ def mix_sources(
     size = word_count(text_of("text"))
     key = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(2**53))
-    liked = F.coalesce(F.col(priority).cast("double"), F.lit(1.0)) if priority else size / USUAL_WORDS
-    rows = docs.select(F.struct(*own).alias("own"), key.alias("source_key"), size.alias("size"), draw.alias("draw"), liked.alias("liked"))
+    wish = F.col(priority).cast("double") if priority else F.lit(None).cast("double")
+    kept = [F.col(c).alias(f"own {i}") for i, c in enumerate(own)]  # out of the way of the names below
+    rows = docs.select(*kept, key.alias("source_key"), size.alias("size"), draw.alias("draw"), wish.alias("wish"))
+    rows = rows.withColumn("liked", F.coalesce("wish", F.lit(1.0)) if priority else F.col("size") / USUAL_WORDS)
     odds = F.col("draw") / (1 - F.col("draw")) / F.greatest(F.least("liked", F.lit(float(SPREAD))), F.lit(1 / SPREAD))
     rows = rows.withColumn("rank", odds / (1 + odds)).withColumn("bucket", F.floor(F.col("rank") * BUCKETS))
-    rows = rows.withColumn("share", F.floor(F.col("draw") * 2**20) % SHARES).drop("draw", "liked")
+    rows = rows.withColumn("share", F.floor(F.col("draw") * 2**20) % SHARES).drop("draw", "wish", "liked")
 
-    buckets = cut_lineage(rows.groupBy("source_key", "bucket").agg(F.sum("size").alias("size")))
+    places = stored(rows.select("source_key", "share", "bucket", "rank", "size"), "mix")  # texts are read twice: here and for the result
+    buckets = cut_lineage(places.groupBy("source_key", "bucket").agg(F.sum("size").alias("size")))
     sources = source_targets(buckets, weights, max_copies)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
     sources = sources.withColumn("whole", whole.cast("int")).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
@@ -90,7 +93,7 @@ def mix_sources(
         return some.join(facts.withColumn("share", shares), ["source_key", "share"])
 
     within = Window.partitionBy("source_key").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    near_end = with_source(rows.drop("own"), sources.select("source_key", "last_bucket", "before", "rest")).where("bucket = last_bucket")
+    near_end = with_source(places, sources.select("source_key", "last_bucket", "before", "rest")).where("bucket = last_bucket")
     middle = F.col("before") + F.sum("size").over(within) - F.col("size") / 2
     last = near_end.withColumn("middle", middle).where("middle < rest").groupBy("source_key").agg(F.max("rank").alias("last_rank"))
     sources = cut_lineage(sources.join(last, "source_key", "left"))
@@ -102,5 +105,5 @@ def mix_sources(
     return (
         with_source(rows, facts)
         .withColumn("copies", copies)
-        .select("own.*", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select(*[F.col(f"own {i}").alias(c) for i, c in enumerate(own)], "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
