@@ -3,7 +3,13 @@
 import os
 import re
 
-from tickwise.plans import bars
+from pyspark.sql import functions as F
+
+from tickwise.operators.lateness import continuous_batch, flag_late
+from tickwise.operators.recursive import ema_recursive_bounded
+from tickwise.operators.series import number_series, partition_by_month, with_lookback
+from tickwise.plans import bars, quotes
+from tickwise.session import materialize
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -37,3 +43,16 @@ def test_small_scans_are_spread_and_large_ones_left_alone(spark):
     assert spread_for_parsing(small).rdd.getNumPartitions() == slots
     large = spark.range(100).repartition(slots + 3)
     assert spread_for_parsing(large) is large
+
+
+def stored_series(spark, **more):
+    """One symbol's hourly closes over three months, stored as the clean series is."""
+    rows = spark.range(2000).select(
+        F.lit("AAA").alias("symbol"), F.timestamp_seconds(F.lit(1704067200) + F.col("id") * 3600).alias("ts"),
+        F.col("id").cast("double").alias("close"), *[c.alias(name) for name, c in more.items()],
+    )
+    return materialize(partition_by_month(rows))
+
+
+def test_numbering_a_series_does_not_broadcast_it(spark):
+    assert "BroadcastExchange" not in executed_plan(number_series(stored_series(spark)))

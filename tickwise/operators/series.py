@@ -14,6 +14,10 @@ running totals) and copied into the months that need them, flagged ``_copy``.
 Only the copies move; the bulk of the rows stays where it is, and the windows
 run on the existing partitioning. Dropping the copies afterwards gives
 exactly the values of one window over the whole series.
+
+Joins with the rows of a series ask for a merge join. Spark guesses the size of a stored
+series from the compressed files it came from, which is far too low, and would otherwise
+send the whole series through the driver to every executor.
 """
 
 from __future__ import annotations
@@ -63,9 +67,11 @@ def number_series(df: DataFrame, key: str | list[str] = "symbol", time: str = "t
     keys = key_list(key)
     starts = month_starts(df, keys).select(*keys, MONTH, "_start")
     within = Window.partitionBy(*keys, MONTH).orderBy(time)
+    # Numbered before the join, which then finds the rows sorted.
     return (
-        df.join(starts, [*keys, MONTH])
-        .withColumn(POS, F.col("_start") + F.row_number().over(within) - 1)
+        df.withColumn(POS, F.row_number().over(within))
+        .join(starts.hint("merge"), [*keys, MONTH])
+        .withColumn(POS, F.col("_start") + F.col(POS) - 1)
         .drop("_start")
     )
 
