@@ -56,3 +56,9 @@ def stored_series(spark, **more):
 
 def test_numbering_a_series_does_not_broadcast_it(spark):
     assert "BroadcastExchange" not in executed_plan(number_series(stored_series(spark)))
+
+
+def test_look_back_does_not_broadcast_the_last_rows_of_months(spark):
+    laid = with_lookback(stored_series(spark), 14)
+    assert "BroadcastExchange" not in executed_plan(laid)
+    assert laid.where("_copy").count() == 2 * 14

@@ -88,19 +88,22 @@ def with_lookback(df: DataFrame, rows: int, key: str | list[str] = "symbol", tim
     base = df.withColumn(COPY, F.lit(False))
     if rows <= 0:
         return base
-    starts = month_starts(df, keys)
-    following = Window.partitionBy(*keys).orderBy(MONTH).rowsBetween(1, rows)
-    targets = starts.select(
-        *keys, MONTH, "_n", "_start",
-        F.collect_list(F.struct(F.col(MONTH).alias("d"), F.col("_start").alias("s"))).over(following).alias("_next"),
-    )
     from_end = Window.partitionBy(*keys, MONTH).orderBy(F.col(time).desc())
     tails = df.withColumn("_back", F.row_number().over(from_end)).where(F.col("_back") <= rows)
+    tails = tails.select(*keys, MONTH, F.struct(*df.columns, "_back").alias("_row"))
+    # A month's last rows and their number meet by key, so neither is sent to every executor.
+    counts = df.groupBy(*keys, MONTH).agg(F.count(F.lit(1)).alias("_n"))
+    ends = counts.unionByName(tails, allowMissingColumns=True).repartition(shuffle_partitions(df), *keys)
+    months = ends.groupBy(*keys, MONTH).agg(F.sum("_n").alias("_n"), F.collect_list("_row").alias("_rows"))
+    in_order = Window.partitionBy(*keys).orderBy(MONTH)
+    months = months.withColumn("_end", F.sum("_n").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    month = F.struct(F.col(MONTH).alias("d"), (F.col("_end") - F.col("_n")).alias("s"))
+    targets = months.select("_end", "_rows", F.collect_list(month).over(in_order.rowsBetween(1, rows)).alias("_next"))
     placed = (
-        tails.join(targets, [*keys, MONTH])
-        .withColumn("_p", F.col("_start") + F.col("_n") - F.col("_back"))
-        .withColumn("_t", F.explode("_next"))
-        .where(F.col("_p") >= F.col("_t.s") - rows)
+        targets.withColumn("_t", F.explode("_next"))
+        .where(F.col("_end") > F.col("_t.s") - rows)
+        .select("_t", "_end", F.inline("_rows"))
+        .where(F.col("_end") - F.col("_back") >= F.col("_t.s") - rows)
     )
     copies = placed.select(
         *[F.col("_t.d").alias(MONTH) if c == MONTH else F.col(c) for c in df.columns],
