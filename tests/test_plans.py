@@ -62,3 +62,7 @@ def test_look_back_does_not_broadcast_the_last_rows_of_months(spark):
     laid = with_lookback(stored_series(spark), 14)
     assert "BroadcastExchange" not in executed_plan(laid)
     assert laid.where("_copy").count() == 2 * 14
+
+
+def test_bounded_average_does_not_broadcast_the_series(spark):
+    assert "BroadcastExchange" not in executed_plan(ema_recursive_bounded(stored_series(spark)))

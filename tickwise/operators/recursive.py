@@ -45,7 +45,7 @@ def _number_closes(bars: DataFrame, series: list[str], time: str, usable: Column
     earlier = Window.partitionBy(*series).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*series, MONTH, F.coalesce(F.sum("_closes").over(earlier), F.lit(0)).alias("_start"))
     so_far = Window.partitionBy(*series, MONTH).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    return bars.join(starts, [*series, MONTH]).withColumn("_k", F.col("_start") + F.count_if(usable).over(so_far) - 1).drop("_start")
+    return bars.join(starts.hint("merge"), [*series, MONTH]).withColumn("_k", F.col("_start") + F.count_if(usable).over(so_far) - 1).drop("_start")
 
 
 def _averaged(bars: DataFrame, series: list[str], time: str, a: float, name: str) -> DataFrame:
@@ -69,7 +69,7 @@ def _averaged(bars: DataFrame, series: list[str], time: str, a: float, name: str
 
     so_far = Window.partitionBy(*series, MONTH, "_block").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     average = F.when(usable, F.pow(F.lit(b), place) * (F.col("_carried") + F.col("_sum")))
-    summed = rows.withColumn("_sum", F.sum("_term").over(so_far)).join(sums, [*series, MONTH, "_block"])
+    summed = rows.withColumn("_sum", F.sum("_term").over(so_far)).join(sums.hint("merge"), [*series, MONTH, "_block"])
     return summed.withColumn(name, average).drop("_k", "_block", "_term", "_sum", "_carried")
 
 
