@@ -66,3 +66,8 @@ def test_look_back_does_not_broadcast_the_last_rows_of_months(spark):
 
 def test_bounded_average_does_not_broadcast_the_series(spark):
     assert "BroadcastExchange" not in executed_plan(ema_recursive_bounded(stored_series(spark)))
+
+
+def test_late_flags_do_not_broadcast_the_messages(spark):
+    accepted = stored_series(spark, partition=F.lit(0), offset=F.col("id"))
+    assert "BroadcastExchange" not in executed_plan(flag_late(accepted))

@@ -60,7 +60,7 @@ def flag_late(
     prefix = block_max.select(key, BLOCK, F.max("_bmax").over(earlier_blocks).alias("_before"))
     earlier_rows = Window.partitionBy(key, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        distinct.join(prefix, [key, BLOCK])
+        distinct.join(prefix.hint("merge"), [key, BLOCK])
         .withColumn("prior_max", F.greatest(F.col("_before"), F.max(time).over(earlier_rows)))
         .withColumn("late", F.coalesce(F.col(time) <= F.col("prior_max"), F.lit(False)))
         .drop("_before", BLOCK)
