@@ -71,3 +71,9 @@ def test_bounded_average_does_not_broadcast_the_series(spark):
 def test_late_flags_do_not_broadcast_the_messages(spark):
     accepted = stored_series(spark, partition=F.lit(0), offset=F.col("id"))
     assert "BroadcastExchange" not in executed_plan(flag_late(accepted))
+
+
+def test_continuous_rows_do_not_broadcast_the_series(spark):
+    columns = {"partition": F.lit(0), "offset": F.col("id"), "broker_ts": F.current_timestamp(),
+               "late": F.lit(False), "prior_max": F.lit(None).cast("timestamp")}
+    assert "BroadcastExchange" not in executed_plan(continuous_batch(stored_series(spark, **columns)))
