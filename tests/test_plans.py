@@ -77,3 +77,9 @@ def test_continuous_rows_do_not_broadcast_the_series(spark):
     columns = {"partition": F.lit(0), "offset": F.col("id"), "broker_ts": F.current_timestamp(),
                "late": F.lit(False), "prior_max": F.lit(None).cast("timestamp")}
     assert "BroadcastExchange" not in executed_plan(continuous_batch(stored_series(spark, **columns)))
+
+
+def test_published_values_are_not_broadcast_for_the_repair(spark):
+    values = {c: F.lit(1.0) for c in ("moving_average", "ema", "rsi")}
+    series = stored_series(spark, **values)
+    assert "BroadcastExchange" not in executed_plan(bars.with_published(series, series))

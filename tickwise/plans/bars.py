@@ -15,6 +15,7 @@ from tickwise.operators.series import COPY, MONTH, number_series
 from tickwise.sources.tables import read_table, spread_for_parsing
 
 BAR_TOPIC = "bar_messages"
+VALUES = ["close", "moving_average", "ema", "rsi"]
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +327,7 @@ def positions(labelled: DataFrame) -> DataFrame:
     )
     within = Window.partitionBy("symbol", MONTH).orderBy("ts")
     changes = (
-        acted.join(around, ["symbol", MONTH])
+        acted.join(around.hint("merge"), ["symbol", MONTH])
         .withColumn("_previous", F.coalesce(F.lag("signal").over(within), F.col("_before")))
         .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("signal")))
         .withColumn("_exit", F.coalesce(F.lead(bar).over(within), F.col("_after")))
@@ -343,6 +344,12 @@ def backtest_signals(spark: SparkSession, root: str) -> DataFrame:
     return positions(with_signal(indicator_rows(spark, root)))
 
 
+def with_published(right: DataFrame, live: DataFrame) -> DataFrame:
+    """``right`` rows beside the values that the ``live`` rows published for the same bars, as ``old_`` columns."""
+    old = live.select("symbol", "ts", F.lit(True).alias("_live"), *[F.col(c).alias(f"old_{c}") for c in VALUES])
+    return right.join(old.hint("merge"), ["symbol", "ts"], "left")
+
+
 def history_repair(
     spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None, table: str | None = None
 ) -> DataFrame:
@@ -354,15 +361,13 @@ def history_repair(
     """
     right = indicators_over_series(number_series(series_rows(spark, root)))
     live = continuous_rows(spark, root).where(~F.col("late"))
-    values = ["close", "moving_average", "ema", "rsi"]
-    old = live.select("symbol", "ts", F.lit(True).alias("_live"), *[F.col(c).alias(f"old_{c}") for c in values])
     day = F.to_date("ts")
     if first_day:
         right = right.where(day >= F.to_date(F.lit(first_day)))
     if last_day:
         right = right.where(day <= F.to_date(F.lit(last_day)))
-    repaired = right.join(old, ["symbol", "ts"], "left")
-    columns = ["symbol", "ts", "seq", *values, "published", *[f"old_{c}" for c in values]]
+    repaired = with_published(right, live)
+    columns = ["symbol", "ts", "seq", *VALUES, "published", *[f"old_{c}" for c in VALUES]]
     rows = repaired.withColumns({"seq": F.col("_pos"), "published": F.col("_live").isNotNull()}).select(*columns, day.alias("day"))
     table = table or fresh_dir(spark, "repaired-history")
     writer = rows.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
