@@ -83,3 +83,8 @@ def test_published_values_are_not_broadcast_for_the_repair(spark):
     values = {c: F.lit(1.0) for c in ("moving_average", "ema", "rsi")}
     series = stored_series(spark, **values)
     assert "BroadcastExchange" not in executed_plan(bars.with_published(series, series))
+
+
+def test_gap_fill_does_not_broadcast_the_hours_of_the_stream(spark, data_dir):
+    plan = executed_plan(quotes.archive_gap_fill(spark, os.path.join(data_dir, "sf0.001")))
+    assert "BroadcastHashJoin [symbol" not in plan
