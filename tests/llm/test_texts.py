@@ -93,11 +93,11 @@ def test_recurring_lines_deplete_documents(spark):
     notice = "All Rights  reserved in 2024 " + fresh(10**9, 70)
     rows = [(i, f"{notice.replace('2024', str(2000 + i))}\n{fresh(i, 30)}", "s", None) for i in range(12)]  # mostly the notice
     rows += [(100 + i, f"{notice}\n{fresh(1000 + i, 200)}", "s", None) for i in range(12)]  # mostly their own
-    rows += [(200 + i, fresh(5000), "s", None) for i in range(30)]  # copies of one clean text
+    rows += [(200 + i, fresh(5000), "s", None) for i in range(30)]  # copies of one text, whose line thus recurs
     rows += [(300 + i, f"{notice}\n{fresh(9000 + i, 30)}", None, None) for i in range(5)]  # rare on its host
     rows += [(400, None, "s", None), (401, "short", "s", None)]
     kept = {r.doc_id: r.kept for r in line_frequency_rules(spark.createDataFrame(rows, DOCS)).collect()}
-    assert kept == {i: 100 <= i < 400 for i, *_ in rows}
+    assert kept == {i: 100 <= i < 200 or 300 <= i < 400 for i, *_ in rows}
     assert line_frequency_rules(spark.createDataFrame([], DOCS)).collect() == []
 
 
