@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tickwise.operators.feeds import deliver
 from tickwise.operators.lateness import continuous_batch, flag_late
 from tickwise.operators.recursive import ema_recursive_bounded
 from tickwise.operators.series import number_series, partition_by_month, with_lookback
@@ -88,3 +89,13 @@ def test_published_values_are_not_broadcast_for_the_repair(spark):
 def test_gap_fill_does_not_broadcast_the_hours_of_the_stream(spark, data_dir):
     plan = executed_plan(quotes.archive_gap_fill(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastHashJoin [symbol" not in plan
+
+
+def test_delivery_broadcasts_neither_side_and_shuffles_no_pair(spark):
+    times = spark.range(100).withColumn("at", F.timestamp_seconds(F.lit(1704067200) + F.col("id") * 3600))
+    sessions = times.select(F.col("id").alias("session_id"), F.col("id").alias("subscriber_id"),
+                            F.col("at").alias("connected_at"), F.lit(None).cast("timestamp").alias("disconnected_at"))
+    plan = executed_plan(deliver(times, sessions, "at"))
+    assert "BroadcastExchange" not in plan
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+    assert deliver(times, sessions, "at").count() == 100 * 101 // 2
