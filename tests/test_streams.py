@@ -2,6 +2,7 @@
 
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -303,3 +304,22 @@ def test_stopped_replay_goes_on_with_the_next_month(spark, data_dir, scratch):
     accepted = quote_ops.typed_entries(quote_ops.flatten_payloads(quote_ops.classify_payloads(archive))).where("reason is null")
     assert jobs.read_output(spark, f"{scratch}/out", "bars").count() == accepted.count()
     assert len(replay(archive)) == len(ticks)  # nothing is left to do
+
+
+def test_copied_signals_reach_a_session_once_and_recipients_take_little_space(spark, scratch):
+    """Signals and sessions are made up for the test."""
+    signals = spark.range(800).select(
+        F.lit(b"GOLD.XX").alias("key"), F.lit(b'{"signal": "buy"}').alias("value"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), (F.lit(T0) + F.make_dt_interval(secs=F.col("id"))).alias("timestamp"),
+    )
+    for _ in range(2):  # the second file, a micro-batch of its own, holds the same messages again
+        signals.coalesce(1).write.mode("append").parquet(f"{scratch}/signals")
+    sessions = spark.range(1001).select(
+        F.xxhash64("id").alias("session_id"), F.xxhash64("id", "id").alias("subscriber_id"),
+        F.lit(T0).alias("connected_at"), F.lit(None).cast("timestamp").alias("disconnected_at"),
+    ).cache()
+    stream = spark.readStream.schema(signals.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/signals")
+    jobs.start_notifier(stream, sessions, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    sent = jobs.read_output(spark, f"{scratch}/out", "deliveries")
+    assert sent.count() == sent.select("session_id", "offset").distinct().count() == 800 * 1001
+    assert sum(f.stat().st_size for f in Path(scratch, "out").rglob("*.parquet")) < 800 * 1001
