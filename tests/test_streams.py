@@ -1,9 +1,11 @@
 """Streams equal their batch definitions for any in-order split and across restarts."""
 
 import time
+import timeit
 from datetime import timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tickwise.plans import streams
 from tickwise.plans.streams import append_history, read_history
 from tickwise.sources.tables import read_table
 from tickwise.streaming import jobs
-from tickwise.streaming.state import take_unseen
+from tickwise.streaming.state import continuous_state_function, take_unseen
 from tests.helpers import T0, bar_value, messages
 
 COLUMNS = ["partition", "offset", "symbol", "ts", "close", "moving_average", "ema", "rsi", "late"]
@@ -323,3 +325,26 @@ def test_copied_signals_reach_a_session_once_and_recipients_take_little_space(sp
     sent = jobs.read_output(spark, f"{scratch}/out", "deliveries")
     assert sent.count() == sent.select("session_id", "offset").distinct().count() == 800 * 1001
     assert sum(f.stat().st_size for f in Path(scratch, "out").rglob("*.parquet")) < 800 * 1001
+
+
+def test_a_symbol_with_few_new_bars_takes_little_time():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    step, state, bars = continuous_state_function(), State(), 40
+    times = pd.Series(pd.date_range(T0, periods=bars, freq="h"))
+    frame = pd.DataFrame({name: 1.0 for name in ("open", "high", "low", "close")} | {
+        "partition": 0, "offset": range(bars), "symbol": "GOLD.XX", "ts": times, "volume": 1, "broker_ts": times,
+        "ts_us": times.astype("datetime64[us]").astype("int64")})
+    plain = timeit.timeit(lambda: frame.drop_duplicates(["partition", "offset"]).sort_values("offset"), number=200)
+
+    def handle():
+        frame["offset"] += bars
+        frame["ts_us"] += bars * 3_600_000_000
+        assert not next(step(("GOLD.XX",), iter([frame]), state))["late"].any()
+
+    # Five times what pandas needs to sort these rows and to drop copies.
+    assert timeit.timeit(handle, number=200) < 5 * plain
