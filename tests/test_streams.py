@@ -348,3 +348,11 @@ def test_a_symbol_with_few_new_bars_takes_little_time():
 
     # Five times what pandas needs to sort these rows and to drop copies.
     assert timeit.timeit(handle, number=200) < 5 * plain
+
+
+def test_signals_keep_their_source_without_meeting_it_again(spark):
+    stored = jobs.topic_rows(jobs.indicator_topic_rows(jobs.history_rows(
+        continuous_batch(late_flags(topic(spark))).withColumns({c: F.lit(1.0) for c in ("open", "high", "low")})
+        .withColumn("volume", F.lit(1)))), "indicators")
+    copies = jobs.signal_job(stored.unionByName(stored))
+    assert jobs.traced_signals(copies).count() == copies.count() > 0
