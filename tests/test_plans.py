@@ -5,12 +5,14 @@ import re
 
 from pyspark.sql import functions as F
 
+from tickwise.operators.bars import accepted_bars
 from tickwise.operators.feeds import deliver
 from tickwise.operators.lateness import continuous_batch, flag_late
 from tickwise.operators.recursive import ema_recursive_bounded
 from tickwise.operators.series import number_series, partition_by_month, with_lookback
 from tickwise.plans import bars, quotes
 from tickwise.session import materialize
+from tickwise.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -36,6 +38,12 @@ def test_clean_series_takes_one_shuffle_and_few_columns(spark, data_dir):
     assert bars.series_rows(spark, root).columns == ["symbol", "_month", "ts", "close"]
 
 
+def test_filters_do_not_repeat_the_checks_of_a_message(spark, data_dir):
+    plan = executed_plan(accepted_bars(read_table(spark, os.path.join(data_dir, "sf0.001"), "bar_messages")))
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("schema_of_variant" in line or "_parsed" in line for line in filters)
+
+
 def test_small_scans_are_spread_and_large_ones_left_alone(spark):
     from tickwise.sources.tables import spread_for_parsing
 
