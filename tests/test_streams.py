@@ -75,6 +75,14 @@ def test_stream_equals_batch_for_split_input(spark, scratch, ema):
     assert late == {18, 19, 21}
 
 
+def test_symbols_that_share_a_group_keep_their_own_series(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SYMBOL_GROUPS", 1)
+    msgs = topic(spark)
+    split_into_files(msgs, f"{scratch}/topic", [2])
+    streamed = run_stream(spark, f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ck", "recursive")
+    assert rows_of(streamed) == rows_of(continuous_batch(late_flags(msgs), ema="recursive"))
+
+
 def test_files_out_of_offset_order_lose_no_message(spark, scratch):
     """Odd offsets come first, then even ones, then some messages once more."""
     msgs, folder = topic(spark), f"{scratch}/topic"
